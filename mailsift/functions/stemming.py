@@ -2,11 +2,14 @@
 
 Stemming is the one step Spark has no built-in for.  The UDFs work on whole
 Arrow batches and memoize stems per Python worker, so a word repeated across
-a batch is stemmed once.
+a batch is stemmed once.  They are created on first use, because a UDF can
+only be defined once a Spark session exists.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,19 +17,22 @@ from pyspark.sql import functions as F
 from mailsift.functions.porter import stem
 
 
-@F.pandas_udf("string")
-def _stem_word(words: pd.Series) -> pd.Series:
+def _stem_series(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else stem(w))
 
 
-@F.pandas_udf("string")
-def _stem_and_join(tokens: pd.Series) -> pd.Series:
+def _stem_join_series(tokens: pd.Series) -> pd.Series:
     return tokens.map(lambda ts: None if ts is None else " ".join(stem(t) for t in ts))
 
 
+@cache
+def _udfs():
+    return (F.pandas_udf(_stem_series, "string"), F.pandas_udf(_stem_join_series, "string"))
+
+
 def stem_word(word: Column) -> Column:
     """Porter stem of each word."""
-    return _stem_word(word)
+    return _udfs()[0](word)
 
 
 def stem_and_join(tokens: Column) -> Column:
@@ -34,4 +40,4 @@ def stem_and_join(tokens: Column) -> Column:
 
     Order and repeats are kept; an empty array gives the empty string.
     """
-    return _stem_and_join(tokens)
+    return _udfs()[1](tokens)

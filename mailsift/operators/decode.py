@@ -25,10 +25,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id", "arrived_at",
         entries.isNotNull().alias("parsed"),
-        F.size(entries).cast("int").alias("entries_n"),
-        entries.isNull().alias("_bad"),
-    ).select("line_id", "arrived_at", "parsed",
-             F.when(F.col("_bad"), F.lit(None).cast("int")).otherwise(F.col("entries_n")).alias("entries"))
+        F.when(entries.isNull(), F.lit(None)).otherwise(F.size(entries)).cast("int").alias("entries"))
 
 
 def explode_entries(lines: DataFrame, *keep: str) -> DataFrame:

@@ -115,3 +115,88 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct stop-word-free terms per cleaned label."""
     return V.approx_distinct_terms(labelled_tokens(spark, folder))
+
+
+# Reference SQL (DuckDB) over views named after the tables, used by the tests
+# to check the jobs above.  Shared pieces first.
+
+STOP_LIST_CTE = """
+stop AS (SELECT coalesce(list(DISTINCT lower(word)), []) AS words FROM stop_words WHERE list_name = 'english')"""
+
+LABELLED_TOKENS_CTE = STOP_LIST_CTE + """,
+labelled AS (
+  SELECT msg_id,
+         regexp_replace(class, '[^A-Za-z0-9_]', '', 'g') AS string_label,
+         CASE WHEN ('0x' || substr(md5('100:' || msg_id), 1, 8))::UBIGINT % 100 < 70
+              THEN 'train' ELSE 'test' END AS split,
+         list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(stop.words, t)) AS filtered
+  FROM mail_archive, stop
+  WHERE message IS NOT NULL AND message <> '' AND class IS NOT NULL)"""
+
+VOCABULARY_CTE = LABELLED_TOKENS_CTE + """,
+train_pairs AS (
+  SELECT msg_id, term, count(*) AS c
+  FROM (SELECT msg_id, unnest(filtered) AS term FROM labelled WHERE split = 'train')
+  GROUP BY msg_id, term),
+vocab AS (
+  SELECT term, (row_number() OVER (ORDER BY sum(c) DESC, term) - 1)::INTEGER AS idx,
+         sum(c)::BIGINT AS tf, count(*)::BIGINT AS df
+  FROM train_pairs GROUP BY term
+  QUALIFY idx < 262144)"""
+
+CLEAN_LABELS_SQL = """
+SELECT msg_id, regexp_replace(class, '[^A-Za-z0-9_]', '', 'g') AS string_label FROM mail_archive"""
+
+DROP_EMPTY_MESSAGES_SQL = """
+SELECT * FROM mail_archive WHERE message IS NOT NULL AND message <> ''"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM mail_archive ORDER BY msg_id LIMIT 20"""
+
+SPLIT_TRAIN_TEST_SQL = """
+SELECT msg_id,
+       CASE WHEN ('0x' || substr(md5('100:' || msg_id), 1, 8))::UBIGINT % 100 < 70
+            THEN 'train' ELSE 'test' END AS split
+FROM mail_archive"""
+
+TOKENIZE_REGEX_SQL = """
+SELECT msg_id, regexp_extract_all(lower(message), '[A-Za-z0-9_]+') AS tokens
+FROM mail_archive WHERE message IS NOT NULL"""
+
+REMOVE_STOP_WORDS_SQL = "WITH" + STOP_LIST_CTE + """
+SELECT msg_id, list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                           lambda t: NOT list_contains(stop.words, t)) AS filtered
+FROM mail_archive, stop WHERE message IS NOT NULL"""
+
+REMOVE_CUSTOM_STOP_WORDS_SQL = """
+WITH stop AS (SELECT coalesce(list(DISTINCT lower(word)), []) AS words FROM stop_words WHERE list_name = 'short')
+SELECT msg_id, list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                           lambda t: NOT list_contains(stop.words, t)) AS filtered
+FROM mail_archive, stop WHERE message IS NOT NULL"""
+
+INDEX_LABELS_SQL = """
+SELECT string_label, (row_number() OVER (ORDER BY count(*) DESC, string_label) - 1)::DOUBLE AS label,
+       count(*)::BIGINT AS rows
+FROM (SELECT regexp_replace(class, '[^A-Za-z0-9_]', '', 'g') AS string_label FROM mail_archive
+      WHERE message IS NOT NULL AND message <> '' AND class IS NOT NULL)
+GROUP BY string_label"""
+
+FIT_VOCABULARY_SQL = "WITH" + VOCABULARY_CTE + """
+SELECT term, idx, tf, df FROM vocab"""
+
+COUNT_VECTORS_SQL = "WITH" + VOCABULARY_CTE + """,
+all_rows AS (
+  SELECT msg_id, unnest(list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                                    lambda t: NOT list_contains(stop.words, t))) AS term
+  FROM mail_archive, stop WHERE message IS NOT NULL AND message <> '')
+SELECT msg_id, term, idx, count(*)::BIGINT AS count
+FROM all_rows JOIN vocab USING (term) GROUP BY msg_id, term, idx"""
+
+TOP_TERMS_BY_CLASS_SQL = "WITH" + LABELLED_TOKENS_CTE + """
+SELECT string_label, rank::INTEGER AS rank, term, count FROM (
+  SELECT string_label, term, count(*)::BIGINT AS count,
+         row_number() OVER (PARTITION BY string_label ORDER BY count(*) DESC, term) AS rank
+  FROM (SELECT string_label, unnest(filtered) AS term FROM labelled)
+  GROUP BY string_label, term)
+WHERE rank <= 20"""

@@ -18,7 +18,7 @@ from mailsift.operators import archive as A
 from mailsift.operators import bayes as B
 from mailsift.operators import metrics as M
 from mailsift.operators import vocab as V
-from mailsift.plans.archive import labelled_tokens
+from mailsift.plans.archive import VOCABULARY_CTE, labelled_tokens
 from mailsift.sources.tables import mail_archive, stop_word_list
 
 
@@ -137,3 +137,130 @@ def bayes_holdout_report(spark: SparkSession, folder: str, out_dir: str | None =
     report = M.report_table(stats.drop("correct"), M.report_summary(stats))
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+# Reference SQL (DuckDB) for the holdout evaluation, used by the tests.
+
+MODEL_CTE = VOCABULARY_CTE + """,
+label_index AS (
+  SELECT string_label, row_number() OVER (ORDER BY count(*) DESC, string_label) - 1 AS label
+  FROM labelled GROUP BY string_label),
+train_docs AS (SELECT string_label, count(*) AS docs FROM labelled WHERE split = 'train' GROUP BY string_label),
+totals AS (SELECT sum(docs) AS n, count(*) AS k FROM train_docs),
+vsize AS (SELECT count(*) AS v FROM vocab),
+class_terms AS (
+  SELECT string_label, term, count(*) AS nct
+  FROM (SELECT string_label, unnest(filtered) AS term FROM labelled WHERE split = 'train')
+  JOIN vocab USING (term) GROUP BY string_label, term),
+class_tokens AS (SELECT string_label, sum(nct) AS nc FROM class_terms GROUP BY string_label),
+priors AS (
+  SELECT d.string_label, ln((d.docs + 1.0) / (t.n + t.k)) AS log_prior
+  FROM train_docs d, totals t),
+likelihoods AS (
+  SELECT d.string_label, v.term,
+         ln((coalesce(ct.nct, 0) + 1.0) / (coalesce(tk.nc, 0) + s.v)) AS log_prob
+  FROM train_docs d CROSS JOIN vocab v CROSS JOIN vsize s
+  LEFT JOIN class_terms ct ON ct.string_label = d.string_label AND ct.term = v.term
+  LEFT JOIN class_tokens tk ON tk.string_label = d.string_label)"""
+
+SCORES_CTE = MODEL_CTE + """,
+scored_rows AS (
+  SELECT msg_id, regexp_replace(class, '[^A-Za-z0-9_]', '', 'g') AS string_label,
+         CASE WHEN ('0x' || substr(md5('100:' || msg_id), 1, 8))::UBIGINT % 100 < 70
+              THEN 'train' ELSE 'test' END AS split,
+         list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(stop.words, t)) AS filtered
+  FROM mail_archive, stop WHERE message IS NOT NULL AND message <> ''),
+row_counts AS (
+  SELECT msg_id, term, count(*) AS x
+  FROM (SELECT msg_id, unnest(filtered) AS term FROM scored_rows) JOIN vocab USING (term)
+  GROUP BY msg_id, term),
+dots AS (
+  SELECT r.msg_id, l.string_label, sum(r.x * l.log_prob) AS dot
+  FROM row_counts r JOIN likelihoods l USING (term) GROUP BY r.msg_id, l.string_label),
+scores AS (
+  SELECT s.msg_id, p.string_label AS cls, li.label, p.log_prior + coalesce(d.dot, 0) AS score
+  FROM scored_rows s CROSS JOIN priors p
+  JOIN label_index li ON li.string_label = p.string_label
+  LEFT JOIN dots d ON d.msg_id = s.msg_id AND d.string_label = p.string_label),
+top_scores AS (SELECT msg_id, max(score) AS top FROM scores GROUP BY msg_id),
+best AS (
+  SELECT s.msg_id, s.cls AS prediction, s.score, s.label,
+         1.0 / sum(exp(s.score - t.top)) OVER (PARTITION BY s.msg_id) AS probability,
+         row_number() OVER (PARTITION BY s.msg_id ORDER BY s.score DESC, s.label) AS rn
+  FROM scores s JOIN top_scores t USING (msg_id)),
+predictions AS (
+  SELECT s.msg_id, s.string_label, s.split, b.prediction, b.probability
+  FROM scored_rows s JOIN best b ON b.msg_id = s.msg_id AND b.rn = 1),
+evaluation AS (
+  SELECT * FROM predictions WHERE split = 'test' AND string_label IS NOT NULL),
+classes AS (SELECT string_label AS c FROM evaluation UNION SELECT prediction FROM evaluation),
+cells AS (
+  SELECT a.c AS label, b.c AS prediction,
+         (SELECT count(*) FROM evaluation e WHERE e.string_label = a.c AND e.prediction = b.c)::BIGINT AS count
+  FROM classes a CROSS JOIN classes b),
+per_class AS (
+  SELECT c AS class,
+         (SELECT count(*) FROM evaluation WHERE string_label = c AND prediction = c) AS correct,
+         (SELECT count(*) FROM evaluation WHERE prediction = c) AS predicted,
+         (SELECT count(*) FROM evaluation WHERE string_label = c)::BIGINT AS support
+  FROM classes),
+report AS (
+  SELECT class,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE correct / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE correct / support END AS recall,
+         support, correct
+  FROM per_class),
+report_f1 AS (
+  SELECT class, precision, recall,
+         CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+         support, correct
+  FROM report),
+summary AS (
+  SELECT sum(correct) / sum(support) AS accuracy,
+         avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
+         sum(precision * support) / sum(support) AS weighted_precision,
+         sum(recall * support) / sum(support) AS weighted_recall,
+         sum(f1 * support) / sum(support) AS weighted_f1,
+         sum(support)::BIGINT AS support
+  FROM report_f1)"""
+
+NAIVE_BAYES_SQL = "WITH" + MODEL_CTE + """
+SELECT string_label, NULL::VARCHAR AS term, log_prior AS log_prob FROM priors
+UNION ALL
+SELECT string_label, term, log_prob FROM likelihoods"""
+
+PREDICT_SQL = "WITH" + SCORES_CTE + """
+SELECT msg_id, string_label, prediction, probability FROM predictions"""
+
+CONFUSION_MATRIX_SQL = "WITH" + SCORES_CTE + """
+SELECT label, prediction, count FROM cells"""
+
+CLASS_REPORT_SQL = "WITH" + SCORES_CTE + """
+SELECT class, precision, recall, f1, support FROM report_f1"""
+
+REPORT_SUMMARY_SQL = "WITH" + SCORES_CTE + """
+SELECT accuracy, 1 - accuracy AS error, macro_precision, macro_recall, macro_f1,
+       weighted_precision, weighted_recall, weighted_f1, support
+FROM summary"""
+
+WEIGHTED_F1_SQL = "WITH" + SCORES_CTE + """
+SELECT weighted_f1, support AS rows FROM summary"""
+
+REGRESSION_ERRORS_SQL = "WITH" + SCORES_CTE + """,
+pairs AS (
+  SELECT t.label::DOUBLE AS y, p.label::DOUBLE AS p
+  FROM evaluation e JOIN label_index t ON t.string_label = e.string_label
+  JOIN label_index p ON p.string_label = e.prediction)
+SELECT avg(abs(p - y)) AS mae,
+       100 * avg(CASE WHEN y <> 0 THEN abs(p - y) / y END) AS mape,
+       100 - 100 * avg(CASE WHEN y <> 0 THEN abs(p - y) / y END) AS accuracy,
+       count(*) FILTER (WHERE y = 0)::BIGINT AS zero_targets,
+       count(*)::BIGINT AS rows
+FROM pairs"""
+
+BAYES_HOLDOUT_REPORT_SQL = "WITH" + SCORES_CTE + """
+SELECT class AS row, precision, recall, f1, support FROM report_f1
+UNION ALL SELECT 'macro avg', macro_precision, macro_recall, macro_f1, support FROM summary
+UNION ALL SELECT 'weighted avg', weighted_precision, weighted_recall, weighted_f1, support FROM summary
+UNION ALL SELECT 'accuracy', NULL, NULL, accuracy, support FROM summary"""
