@@ -12,8 +12,6 @@ if its condition fails the step changes nothing.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -154,9 +152,23 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=200_000)
+_CACHE: dict[str, str] = {}
+_CACHE_LIMIT = 200_000
+
+
 def stem(word: str) -> str:
-    """Porter stem of a lower-case word."""
+    """Porter stem of a lower-case word (memoized per process)."""
+    hit = _CACHE.get(word)
+    if hit is not None:
+        return hit
+    out = _stem(word)
+    if len(_CACHE) >= _CACHE_LIMIT:
+        _CACHE.clear()
+    _CACHE[word] = out
+    return out
+
+
+def _stem(word: str) -> str:
     if len(word) <= 2:
         return word
     w = _step1a(word)
