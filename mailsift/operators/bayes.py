@@ -121,3 +121,25 @@ def score(model: NaiveBayesModel, rows: DataFrame, counts: DataFrame, key: str =
         (1.0 / F.aggregate("scores", F.lit(0.0),
                            lambda acc, s: acc + F.exp(s - F.col("best.score")))).alias("probability"))
     return rows.join(picked, key)
+
+
+def save_model(model: NaiveBayesModel, path: str) -> None:
+    """Write the model's tables (classes, term weights, vocabulary) under ``path``."""
+    spark = model.classes.sparkSession
+    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
+    model.term_weights.write.mode("overwrite").parquet(f"{path}/term_weights")
+    model.vocabulary.select("term", "idx").write.mode("overwrite").parquet(f"{path}/vocabulary")
+    spark.createDataFrame([(int(model.vocab_size), float(model.smoothing))],
+                          "vocab_size bigint, smoothing double").write.mode("overwrite").parquet(f"{path}/meta")
+
+
+def load_model(spark, path: str) -> NaiveBayesModel:
+    """Read a model written by :func:`save_model`."""
+    meta = spark.read.parquet(f"{path}/meta").first()
+    classes = spark.read.parquet(f"{path}/classes")
+    rows = classes.orderBy("label").limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    return NaiveBayesModel(classes, spark.read.parquet(f"{path}/term_weights"),
+                           spark.read.parquet(f"{path}/vocabulary"), int(meta.vocab_size), float(meta.smoothing),
+                           [(r.string_label, r.log_prior, r.log_norm, r.label) for r in rows])

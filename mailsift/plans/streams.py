@@ -103,3 +103,49 @@ def land_messages_upsert(spark: SparkSession, folder: str) -> DataFrame:
     query = SJ.start_delivery_stream(_lines(spark, folder), f"{run}/messages", f"{run}/checkpoint", DRAIN)
     SD.run_until_drained(query)
     return SJ.read_messages_table(spark, f"{run}/messages")
+
+
+def bayes_score_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit naive Bayes on the archive, save it, and score every decoded stream record."""
+    from mailsift.operators import bayes as B
+    from mailsift.plans.bayes import BayesHoldout
+
+    english = stop_word_list(spark, folder, "english")
+    run = new_run_dir(spark, "bayes_score_stream")
+    B.save_model(BayesHoldout(spark, folder).model, f"{run}/model")
+    tables = SD.LandingTables(f"{run}/tables")
+    query = SD.start_decode_stream(_lines(spark, folder), tables, f"{run}/checkpoint", DRAIN,
+                                   [SJ.bayes_score_step(f"{run}/model", english)])
+    SD.run_until_drained(query)
+    return read_epochs(spark, f"{tables.root}/bayes_scores",
+                       "line_id bigint, pos int, batch_start timestamp, prediction string, probability double")
+
+
+def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every decoded stream record with the saved forest (fitted first if missing)."""
+    from mailsift.operators import models as ML
+    from mailsift.plans.models import _full_batch_model, default_model_path
+
+    model, _ = ML.load_or_fit(default_model_path(spark), lambda: _full_batch_model(spark, folder))
+    run = new_run_dir(spark, "stream_score_saved_model")
+    tables = SD.LandingTables(f"{run}/tables")
+    query = SD.start_decode_stream(_lines(spark, folder), tables, f"{run}/checkpoint", DRAIN,
+                                   [SJ.forest_score_step(model)])
+    SD.run_until_drained(query)
+    return read_epochs(spark, f"{tables.root}/forest_scores",
+                       "line_id bigint, pos int, batch_start timestamp, prediction string, probability double")
+
+
+def stream_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: featurize, split, train three classifiers and report them."""
+    english = stop_word_list(spark, folder, "english")
+    tables = run_decode(spark, folder, "stream_train_evaluate", [SJ.train_evaluate_step(english)])
+    from mailsift.plans.models import REPORT_SCHEMA
+    return read_epochs(spark, f"{tables.root}/model_reports", REPORT_SCHEMA, keep_epoch=True)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str, keep_epoch: bool = False) -> DataFrame:
+    from mailsift.streaming.sinks import read_table
+
+    df = read_table(spark, path, schema + ", epoch bigint")
+    return df if keep_epoch else df.drop("epoch")
