@@ -28,10 +28,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
      .parquet(path))
 
 
+def column_names(schema: str) -> list[str]:
+    """Top-level column names of a DDL schema string."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(schema + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(schema[start:i].strip().split()[0])
+            start = i + 1
+    return names
+
+
 def read_table(spark, path: str, schema: str) -> DataFrame:
-    """Read a landed table back with its declared schema; empty if never written."""
+    """Read a landed table back with its declared schema and column order;
+    empty if it was never written (a stream that saw no rows)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*column_names(schema))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
