@@ -65,3 +65,14 @@ def keep_words(tokens: Column, stop_words: Iterable[str], min_length: int = 3) -
         tokens,
         lambda t: t.rlike(ALL_LETTERS) & (F.length(t) >= min_length) & ~F.array_contains(stop, t),
     )
+
+
+def explode_terms(df, keep, tokens, name: str = "term"):
+    """One row per token of the array ``tokens``, carrying the ``keep`` columns.
+
+    Uses an outer explode and then drops the null it yields for an empty
+    array.  A plain explode lets the optimizer infer ``size(tokens) > 0``
+    and push it below a repartition into the scan, which evaluates the whole
+    tokenizing expression twice, once in the scan's (possibly few) tasks.
+    """
+    return df.select(*keep, F.explode_outer(tokens).alias(name)).where(F.col(name).isNotNull())

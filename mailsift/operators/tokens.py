@@ -60,7 +60,7 @@ def stem_corpus(messages: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     per distinct word rather than once per occurrence.
     """
     words = (filter_tokens(messages, stop_words)
-             .select(F.explode("kept").alias("term"))
+             .transform(lambda df: T.explode_terms(df, [], F.col("kept")))
              .groupBy("term").agg(F.count(F.lit(1)).alias("count")))
     return words.select("term", stem_word(F.col("term")).alias("stem"), "count")
 
@@ -72,5 +72,5 @@ def word_counts(normalized: DataFrame, key: str = "msg_id") -> DataFrame:
     combines map-side and only distinct (message, word) pairs are shuffled.
     """
     words = F.filter(F.split(F.col("normalized"), " "), lambda w: w != "")
-    return (normalized.select(key, F.explode(words).alias("word"))
+    return (T.explode_terms(normalized, [key], words, "word")
             .groupBy(key, "word").agg(F.count(F.lit(1)).alias("count")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.text import explode_terms
+
 # Largest vocabulary the pipeline keeps, as Spark's CountVectorizer does by
 # default.  It also bounds what a vocabulary broadcast can hold.
 VOCAB_SIZE = 1 << 18
@@ -21,7 +23,7 @@ def term_counts(tokens: DataFrame, key: str, tokens_col: str = "filtered") -> Da
     A row's tokens live in one partition, so the grouping combines map-side
     and only distinct (row, term) pairs reach the shuffle.
     """
-    return (tokens.select(key, F.explode(tokens_col).alias("term"))
+    return (explode_terms(tokens, [key], F.col(tokens_col))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -68,7 +70,7 @@ def top_terms_by_class(tokens: DataFrame, k: int = 20, tokens_col: str = "filter
     Counts are reduced to distinct (label, term) pairs before ranking, so
     the per-label window sorts terms, not token occurrences.
     """
-    counts = (tokens.select("string_label", F.explode(tokens_col).alias("term"))
+    counts = (explode_terms(tokens, ["string_label"], F.col(tokens_col))
               .groupBy("string_label", "term").agg(F.count(F.lit(1)).alias("count")))
     order = Window.partitionBy("string_label").orderBy(F.desc("count"), F.asc("term"))
     return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -83,7 +85,7 @@ def approx_top_terms(tokens: DataFrame, k: int = 100, tokens_col: str = "filtere
     one row per distinct term per partition.  The counts are exact, which
     is within any stated error bound.
     """
-    counts = (tokens.select(F.explode(tokens_col).alias("term"))
+    counts = (explode_terms(tokens, [], F.col(tokens_col))
               .groupBy("term").agg(F.count(F.lit(1)).alias("count")))
     return counts.orderBy(F.desc("count"), F.asc("term")).limit(k)
 

@@ -35,7 +35,13 @@ class BayesHoldout:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return labelled_tokens(self.spark, self.folder)
+        """Eligible rows with tokens, materialized once in the checkpoint folder.
+
+        The fit reads them several times (vocabulary, label index, class and
+        term counts, scoring); a reliable checkpoint tokenizes once and
+        survives the loss of an executor.
+        """
+        return labelled_tokens(self.spark, self.folder).checkpoint(eager=True)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -47,7 +53,7 @@ class BayesHoldout:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return V.fit_vocabulary(self.train)
+        return V.fit_vocabulary(self.train).checkpoint(eager=True)
 
     @cached_property
     def model(self) -> B.NaiveBayesModel:

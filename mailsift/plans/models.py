@@ -35,8 +35,9 @@ class HoldoutRows:
         self.key = key
         self.english = list(stop_words)
         self.tokens = rows.select(key, "string_label", "split",
-                                  T.remove_words(T.tokenize_regex(F.col("message")), self.english).alias("filtered"))
-        self.vocabulary_df = V.fit_vocabulary(self.tokens.where(F.col("split") == "train"), key)
+                                  T.remove_words(T.tokenize_regex(F.col("message")), self.english).alias("filtered")
+                                  ).checkpoint(eager=True)
+        self.vocabulary_df = V.fit_vocabulary(self.tokens.where(F.col("split") == "train"), key).checkpoint(eager=True)
         self.labels_df = V.index_labels(rows)
         self.vocabulary = ML.collect_vocabulary(self.vocabulary_df)
         self.labels = ML.collect_labels(self.labels_df)

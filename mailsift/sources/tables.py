@@ -34,8 +34,24 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the mail tables from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one of the mail tables from ``folder`` with its declared schema.
+
+    A table stored as a few large row groups scans as a few partitions, and
+    every narrow step after the scan (decoding, tokenizing, map-side
+    aggregation) would run in that many tasks.  Such a scan is spread
+    round-robin over the session's default parallelism; a large table
+    already scans as many partitions and is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return balanced(df)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def mail_lines(spark: SparkSession, folder: str) -> DataFrame:
