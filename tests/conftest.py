@@ -28,6 +28,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tiny():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.01")
