@@ -19,11 +19,14 @@ produced only when asked for.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.text import explode_terms
+
 # Labels are parameters of the model: a model with more classes than this
 # is refused rather than embedded in every task's plan.
 MAX_CLASSES = 10_000
@@ -56,18 +59,21 @@ class NaiveBayesModel:
         return priors.unionByName(dense)
 
 
-def fit_naive_bayes(train_rows: DataFrame, train_counts: DataFrame, vocabulary: DataFrame,
-                    label_index: DataFrame, key: str = "msg_id", smoothing: float = 1.0) -> NaiveBayesModel:
-    """Fit on ``train_rows`` (key, string_label) with their count vectors.
+def fit_naive_bayes(train_tokens: DataFrame, vocabulary: DataFrame, label_index: DataFrame,
+                    tokens_col: str = "filtered", smoothing: float = 1.0) -> NaiveBayesModel:
+    """Fit on training rows with ``string_label`` and token arrays.
 
-    ``train_counts`` is ``(key, term, count)`` restricted to ``vocabulary``;
-    ``label_index`` (string_label, label) orders classes for tie-breaking.
+    Class-term counts come from one explode of (label, token) restricted to
+    the vocabulary (at most ``VOCAB_SIZE`` rows, broadcast), aggregated
+    map-side; no per-row join is needed.  ``label_index`` (string_label,
+    label) orders classes for tie-breaking.
     """
     a = smoothing
     vocab_size = vocabulary.count()
-    docs = train_rows.groupBy("string_label").agg(F.count(F.lit(1)).alias("docs"))
-    term_class = (train_counts.join(train_rows.select(key, "string_label"), key)
-                  .groupBy("string_label", "term").agg(F.sum("count").cast("long").alias("count")))
+    docs = train_tokens.groupBy("string_label").agg(F.count(F.lit(1)).alias("docs"))
+    term_class = (explode_terms(train_tokens, ["string_label"], F.col(tokens_col))
+                  .join(F.broadcast(vocabulary.select("term")), "term", "left_semi")
+                  .groupBy("string_label", "term").agg(F.count(F.lit(1)).alias("count")))
     token_totals = term_class.groupBy("string_label").agg(F.sum("count").alias("tokens"))
     everything = Window.partitionBy(F.lit(1))
     classes = (docs.join(token_totals, "string_label", "left")
@@ -86,41 +92,46 @@ def fit_naive_bayes(train_rows: DataFrame, train_counts: DataFrame, vocabulary:
     return NaiveBayesModel(classes, term_weights, vocabulary, vocab_size, a, class_rows)
 
 
+# The pseudo-class under which scoring sums a row's vocabulary tokens.  Cleaned
+# labels hold only word characters, so a key with a space never collides.
+_LENGTH = "vocabulary length"
+
+
 def score(model: NaiveBayesModel, rows: DataFrame, counts: DataFrame, key: str = "msg_id") -> DataFrame:
     """Predict the top class of each row of ``rows`` with its probability.
 
-    ``counts`` is ``(key, term, count)`` over the model's vocabulary.  Rows
-    without vocabulary terms score their priors.  Ties go to the class with
-    the lower label index.  Returns ``rows`` plus ``prediction``,
+    ``counts`` is ``(key, term, count)`` over the model's vocabulary.  One
+    join of the counts with the sparse weights (plus a weight of 1 per
+    vocabulary term under a length pseudo-class) and one aggregation give
+    each row's dot products and vocabulary length; the per-class scores are
+    then assembled per row from the small class list.  Rows without
+    vocabulary terms score their priors.  Ties go to the class with the
+    lower label index.  Returns ``rows`` plus ``prediction``,
     ``prediction_label`` and ``probability``.
     """
     a = model.smoothing
-    class_info = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(p).alias("prior"),
-                                    F.lit(n).alias("norm"), F.lit(l).alias("label"))
-                           for c, p, n, l in model.class_rows])
-    lengths = counts.groupBy(key).agg(F.sum("count").alias("length"))
-    dots = (counts.join(model.term_weights.select("term", "string_label", "log_ratio"), "term")
-            .groupBy(key, "string_label").agg(F.sum(F.col("count") * F.col("log_ratio")).alias("dot")))
-    per_class = (rows.select(key).join(lengths, key, "left")
-                 .select(key, F.coalesce(F.col("length"), F.lit(0)).alias("length"),
-                         F.explode(class_info).alias("cls"))
-                 .select(key, "length", F.col("cls.c").alias("string_label"), "cls.prior", "cls.norm",
-                         "cls.label")
-                 .join(dots, [key, "string_label"], "left")
-                 .select(key, "string_label", "label",
-                         (F.col("prior") + F.col("length") * (F.log(F.lit(a)) - F.col("norm"))
-                          + F.coalesce(F.col("dot"), F.lit(0.0))).alias("score")))
-    best = (per_class.groupBy(key)
-            .agg(F.max(F.struct(F.col("score"), (-F.col("label")).alias("neg_label"),
-                                F.col("string_label"))).alias("best"),
-                 F.collect_list("score").alias("scores")))
-    picked = best.select(
-        key,
-        F.col("best.string_label").alias("prediction"),
-        (-F.col("best.neg_label")).alias("prediction_label"),
-        (1.0 / F.aggregate("scores", F.lit(0.0),
-                           lambda acc, s: acc + F.exp(s - F.col("best.score")))).alias("probability"))
-    return rows.join(picked, key)
+    weights = model.term_weights.select("term", "string_label", "log_ratio").unionByName(
+        model.vocabulary.select("term", F.lit(_LENGTH).alias("string_label"), F.lit(1.0).alias("log_ratio")))
+    sums = (counts.join(weights, "term")
+            .groupBy(key, "string_label").agg(F.sum(F.col("count") * F.col("log_ratio")).alias("s"))
+            .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("string_label", "s"))).alias("sums")))
+    classes = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(p).alias("prior"), F.lit(n).alias("norm"),
+                                 F.lit(l).alias("label")) for c, p, n, l in model.class_rows])
+    length = F.coalesce(F.try_element_at(F.col("sums"), F.lit(_LENGTH)), F.lit(0.0))
+    scores = F.transform(classes, lambda c: F.struct(
+        (c["prior"] + length * (F.lit(math.log(a)) - c["norm"])
+         + F.coalesce(F.try_element_at(F.col("sums"), c["c"]), F.lit(0.0))).alias("score"),
+        (-c["label"]).alias("neg_label"),
+        c["c"].alias("c")))
+    best = F.array_max(F.col("scores"))
+    picked = (rows.join(sums, key, "left")
+              .withColumn("scores", scores)
+              .withColumn("prediction", best["c"])
+              .withColumn("prediction_label", -best["neg_label"])
+              .withColumn("probability", 1.0 / F.aggregate(
+                  "scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - best["score"])))
+              .drop("sums", "scores"))
+    return picked
 
 
 def save_model(model: NaiveBayesModel, path: str) -> None:

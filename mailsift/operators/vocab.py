@@ -64,16 +64,26 @@ def index_labels(labelled: DataFrame) -> DataFrame:
                          "rows")
 
 
-def top_terms_by_class(tokens: DataFrame, k: int = 20, tokens_col: str = "filtered") -> DataFrame:
+def top_terms_by_class(tokens: DataFrame, k: int = 20, tokens_col: str = "filtered",
+                       buckets: int | None = None) -> DataFrame:
     """The ``k`` most frequent terms of each label, ranked 1..k, ties by term.
 
-    Counts are reduced to distinct (label, term) pairs before ranking, so
-    the per-label window sorts terms, not token occurrences.
+    Counts are reduced to distinct (label, term) pairs first.  Ranking is
+    two-phase so a label holding most of the data is not sorted in one
+    task: terms are spread over ``buckets`` by a hash, each (label, bucket)
+    keeps its own top ``k``, and the final ranking per label sees at most
+    ``buckets * k`` candidates.  Every term lives in one bucket, so the
+    result is exact.
     """
+    buckets = buckets or tokens.sparkSession.sparkContext.defaultParallelism
     counts = (explode_terms(tokens, ["string_label"], F.col(tokens_col))
               .groupBy("string_label", "term").agg(F.count(F.lit(1)).alias("count")))
-    order = Window.partitionBy("string_label").orderBy(F.desc("count"), F.asc("term"))
-    return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    by_count = [F.desc("count"), F.asc("term")]
+    local = (counts.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+             .withColumn("local_rank", F.row_number().over(Window.partitionBy("string_label", "bucket").orderBy(*by_count)))
+             .where(F.col("local_rank") <= k))
+    order = Window.partitionBy("string_label").orderBy(*by_count)
+    return (local.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
             .select("string_label", "rank", "term", "count"))
 

@@ -57,9 +57,7 @@ class BayesHoldout:
 
     @cached_property
     def model(self) -> B.NaiveBayesModel:
-        counts = V.count_vectors(self.train, self.vocabulary)
-        return B.fit_naive_bayes(self.train.select("msg_id", "string_label"), counts, self.vocabulary,
-                                 self.labels)
+        return B.fit_naive_bayes(self.train, self.vocabulary, self.labels)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score rows that carry ``msg_id`` and ``filtered`` tokens."""

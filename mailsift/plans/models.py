@@ -57,8 +57,7 @@ class HoldoutRows:
     def bayes_predictions(self) -> DataFrame:
         key = self.key
         train = self.tokens.where(F.col("split") == "train")
-        model = B.fit_naive_bayes(train.select(key, "string_label"), V.count_vectors(train, self.vocabulary_df, key),
-                                  self.vocabulary_df, self.labels_df, key)
+        model = B.fit_naive_bayes(train, self.vocabulary_df, self.labels_df)
         test = self.tokens.where(F.col("split") == "test")
         return B.score(model, test, V.count_vectors(test, self.vocabulary_df, key), key) \
             .select(key, "string_label", "prediction")
