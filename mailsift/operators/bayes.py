@@ -12,9 +12,9 @@ class and term).  Scoring uses
     sum_t x_t ln((n_ct + a)/(n_c + V a)) = sum_{t: n_ct > 0} x_t ln((n_ct + a)/a)
                                            + L ln(a / (n_c + V a))
 
-where L is the row's number of vocabulary tokens, so only the non-zero
-(class, term) counts are joined against the data; the dense K x V table is
-produced only when asked for.
+where L is the row's number of vocabulary tokens.  Scoring looks each token
+up in a term-keyed table of these per-class weights and sums per row; the
+dense K x V table of log likelihoods is produced only when asked for.
 """
 
 from __future__ import annotations
@@ -92,46 +92,61 @@ def fit_naive_bayes(train_tokens: DataFrame, vocabulary: DataFrame, label_index:
     return NaiveBayesModel(classes, term_weights, vocabulary, vocab_size, a, class_rows)
 
 
-# The pseudo-class under which scoring sums a row's vocabulary tokens.  Cleaned
-# labels hold only word characters, so a key with a space never collides.
-_LENGTH = "vocabulary length"
+# A weight table larger than this is joined by a shuffle instead of being
+# broadcast to every task.
+BROADCAST_BYTES = 256 << 20
 
 
-def score(model: NaiveBayesModel, rows: DataFrame, counts: DataFrame, key: str = "msg_id") -> DataFrame:
+def weight_table(model: NaiveBayesModel) -> DataFrame:
+    """One row per vocabulary term with an array of per-class weights.
+
+    Entry i is ``ln((n_ct + a) / a)`` for the i-th class of ``class_rows``
+    (0 where the class never saw the term); the last entry is 1, so summing
+    it counts the row's vocabulary tokens.
+    """
+    labels = [c[0] for c in model.class_rows]
+    wide = (model.term_weights.groupBy("term")
+            .agg(*[F.max(F.when(F.col("string_label") == c, F.col("log_ratio"))).alias(f"_w{i}")
+                   for i, c in enumerate(labels)]))
+    weights = [F.coalesce(F.col(f"_w{i}"), F.lit(0.0)) for i in range(len(labels))]
+    return (model.vocabulary.select("term").join(wide, "term", "left")
+            .select("term", F.array(*weights, F.lit(1.0)).alias("weights")))
+
+
+def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_col: str = "filtered") -> DataFrame:
     """Predict the top class of each row of ``rows`` with its probability.
 
-    ``counts`` is ``(key, term, count)`` over the model's vocabulary.  One
-    join of the counts with the sparse weights (plus a weight of 1 per
-    vocabulary term under a length pseudo-class) and one aggregation give
-    each row's dot products and vocabulary length; the per-class scores are
-    then assembled per row from the small class list.  Rows without
-    vocabulary terms score their priors.  Ties go to the class with the
-    lower label index.  Returns ``rows`` plus ``prediction``,
-    ``prediction_label`` and ``probability``.
+    Each token is looked up in the per-term weight table (broadcast when
+    its size, terms times classes, allows) and the weights are summed per
+    row in one aggregation.  A row's tokens sit in one partition, so the
+    partial aggregation leaves one row per message and class sum to
+    shuffle.  Rows without vocabulary terms score their priors.  Ties go
+    to the class with the lower label index.  Returns the columns of
+    ``rows`` other than ``tokens_col`` (``key`` must identify a row) plus
+    ``prediction``, ``prediction_label`` and ``probability``.
     """
     a = model.smoothing
-    weights = model.term_weights.select("term", "string_label", "log_ratio").unionByName(
-        model.vocabulary.select("term", F.lit(_LENGTH).alias("string_label"), F.lit(1.0).alias("log_ratio")))
-    sums = (counts.join(weights, "term")
-            .groupBy(key, "string_label").agg(F.sum(F.col("count") * F.col("log_ratio")).alias("s"))
-            .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("string_label", "s"))).alias("sums")))
-    classes = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(p).alias("prior"), F.lit(n).alias("norm"),
-                                 F.lit(l).alias("label")) for c, p, n, l in model.class_rows])
-    length = F.coalesce(F.try_element_at(F.col("sums"), F.lit(_LENGTH)), F.lit(0.0))
-    scores = F.transform(classes, lambda c: F.struct(
-        (c["prior"] + length * (F.lit(math.log(a)) - c["norm"])
-         + F.coalesce(F.try_element_at(F.col("sums"), c["c"]), F.lit(0.0))).alias("score"),
-        (-c["label"]).alias("neg_label"),
-        c["c"].alias("c")))
-    best = F.array_max(F.col("scores"))
-    picked = (rows.join(sums, key, "left")
-              .withColumn("scores", scores)
-              .withColumn("prediction", best["c"])
-              .withColumn("prediction_label", -best["neg_label"])
-              .withColumn("probability", 1.0 / F.aggregate(
-                  "scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - best["score"])))
-              .drop("sums", "scores"))
-    return picked
+    k = len(model.class_rows)
+    weights = weight_table(model)
+    if model.vocab_size * (k + 1) * 8 + model.vocab_size * 64 <= BROADCAST_BYTES:
+        weights = F.broadcast(weights)
+    carry = [c for c in rows.columns if c != tokens_col]
+    terms = rows.select(*carry, F.explode_outer(tokens_col).alias("term"))
+    sums = (terms.join(weights, "term", "left")
+            .groupBy(*carry)
+            .agg(*[F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"_s{i}") for i in range(k + 1)]))
+    length = F.col(f"_s{k}")
+    scores = F.array(*[F.struct(
+        (F.lit(prior) + length * F.lit(math.log(a) - norm) + F.col(f"_s{i}")).alias("score"),
+        F.lit(-label).alias("neg_label"),
+        F.lit(c).alias("c")) for i, (c, prior, norm, label) in enumerate(model.class_rows)])
+    best = F.array_max(F.col("_scores"))
+    return (sums.withColumn("_scores", scores)
+            .select(*carry,
+                    best["c"].alias("prediction"),
+                    (-best["neg_label"]).alias("prediction_label"),
+                    (1.0 / F.aggregate("_scores", F.lit(0.0),
+                                       lambda acc, s: acc + F.exp(s["score"] - best["score"]))).alias("probability")))
 
 
 def save_model(model: NaiveBayesModel, path: str) -> None:

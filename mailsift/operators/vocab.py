@@ -15,6 +15,9 @@ from mailsift.functions.text import explode_terms
 # Largest vocabulary the pipeline keeps, as Spark's CountVectorizer does by
 # default.  It also bounds what a vocabulary broadcast can hold.
 VOCAB_SIZE = 1 << 18
+# Buckets for the first phase of the vocabulary's top-k; the last phase
+# merges at most this many times the vocabulary size.
+MAX_VOCAB_BUCKETS = 64
 
 
 def term_counts(tokens: DataFrame, key: str, tokens_col: str = "filtered") -> DataFrame:
@@ -27,20 +30,50 @@ def term_counts(tokens: DataFrame, key: str, tokens_col: str = "filtered") -> Da
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
+def term_stats(tokens: DataFrame, tokens_col: str = "filtered") -> DataFrame:
+    """Total occurrences ``tf`` and number of rows ``df`` of every term.
+
+    Each row emits one entry per token (counting towards ``tf``) and one per
+    distinct token (counting towards ``df``) from a single explode, so no
+    per-(row, term) table is built or shuffled: the partial aggregation
+    leaves one row per distinct term per partition.
+    """
+    tokens_of = F.col(tokens_col)
+    entries = F.concat(
+        F.transform(tokens_of, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+        F.transform(F.array_distinct(tokens_of),
+                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    return (tokens.select(F.explode_outer(entries).alias("e"))
+            .where(F.col("e").isNotNull())
+            .groupBy(F.col("e.term").alias("term"))
+            .agg(F.sum("e.tf").cast("long").alias("tf"), F.sum("e.df").cast("long").alias("df")))
+
+
 def fit_vocabulary(tokens: DataFrame, key: str = "msg_id", tokens_col: str = "filtered",
-                   size: int = VOCAB_SIZE) -> DataFrame:
+                   size: int = VOCAB_SIZE, buckets: int | None = None) -> DataFrame:
     """The ``size`` most frequent terms with index, total and document counts.
 
     Ranked by total count descending, then term (code point order); the
-    index is the 0-based rank.  The top-k keeps at most ``size`` rows per
-    partition before the final merge, so only the bounded result is ranked
-    in one task.
+    index is the 0-based rank.  ``key`` names the row identifier of
+    ``tokens``; each row counts once towards a term's document frequency.
+
+    The top ``size`` is taken in two phases so no single task merges the
+    candidates of every partition: terms are spread over ``buckets`` by a
+    hash, each bucket ranks its own terms (a sort spread over ``buckets``
+    tasks) and keeps its top ``size``, and only ``buckets * size``
+    candidates reach the final ranking.  A term lives in one bucket, so the
+    result is exact.  The default of at most ``MAX_VOCAB_BUCKETS`` buckets
+    keeps that final merge bounded however many partitions the job has.
     """
-    per_row = term_counts(tokens, key, tokens_col)
-    stats = per_row.groupBy("term").agg(F.sum("count").cast("long").alias("tf"),
-                                        F.count(F.lit(1)).alias("df"))
-    top = stats.orderBy(F.desc("tf"), F.asc("term")).limit(size)
-    rank = Window.orderBy(F.desc("tf"), F.asc("term"))
+    buckets = buckets or max(1, min(MAX_VOCAB_BUCKETS, tokens.sparkSession.sparkContext.defaultParallelism))
+    order = [F.desc("tf"), F.asc("term")]
+    stats = term_stats(tokens, tokens_col)
+    candidates = (stats.withColumn("_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+                  .withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+                  .where(F.col("_rank") <= size)
+                  .drop("_bucket", "_rank"))
+    top = candidates.orderBy(*order).limit(size)
+    rank = Window.orderBy(*order)
     return top.select("term", (F.row_number().over(rank) - 1).cast("int").alias("idx"), "tf", "df")
 
 
@@ -48,12 +81,16 @@ def count_vectors(tokens: DataFrame, vocabulary: DataFrame, key: str = "msg_id",
                   tokens_col: str = "filtered") -> DataFrame:
     """Sparse term counts over the vocabulary, one row per (row, vocabulary term).
 
-    The vocabulary holds at most ``VOCAB_SIZE`` rows, so it is broadcast and
-    the token side is never shuffled for the join.
+    The vocabulary holds at most ``VOCAB_SIZE`` rows, so it is broadcast:
+    tokens outside it are dropped before the aggregation and the token side
+    is never shuffled for the join.  A row's tokens sit in one partition, so
+    only its distinct vocabulary terms reach the shuffle.
     """
-    counts = term_counts(tokens, key, tokens_col)
     vocab = F.broadcast(vocabulary.select("term", "idx"))
-    return counts.join(vocab, "term").select(key, "term", "idx", "count")
+    return (explode_terms(tokens, [key], F.col(tokens_col))
+            .join(vocab, "term")
+            .groupBy(key, "term", "idx").agg(F.count(F.lit(1)).alias("count"))
+            .select(key, "term", "idx", "count"))
 
 
 def index_labels(labelled: DataFrame) -> DataFrame:

@@ -61,8 +61,7 @@ class BayesHoldout:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score rows that carry ``msg_id`` and ``filtered`` tokens."""
-        counts = V.count_vectors(rows, self.vocabulary)
-        return B.score(self.model, rows, counts)
+        return B.score(self.model, rows)
 
     @cached_property
     def test_predictions(self) -> DataFrame:

@@ -59,7 +59,7 @@ class HoldoutRows:
         train = self.tokens.where(F.col("split") == "train")
         model = B.fit_naive_bayes(train, self.vocabulary_df, self.labels_df)
         test = self.tokens.where(F.col("split") == "test")
-        return B.score(model, test, V.count_vectors(test, self.vocabulary_df, key), key) \
+        return B.score(model, test.select(key, "string_label", "filtered"), key) \
             .select(key, "string_label", "prediction")
 
 
