@@ -18,11 +18,16 @@ KEY = "msg_id"
 
 
 def _rows(spark: SparkSession, folder: str, split: str):
+    """Rows ``(msg_id, y, string_label)`` and their term counts, both
+    hash-partitioned by ``msg_id`` and written to the checkpoint folder, so
+    every step joins them without a shuffle and reads no text again."""
     tokens = (labelled_tokens(spark, folder)
               .where((F.col("split") == split) & F.col("string_label").isin("spam", "ham"))
-              .withColumn("y", F.when(F.col("string_label") == "spam", 1).otherwise(-1)))
+              .select(KEY, "string_label", "filtered",
+                      F.when(F.col("string_label") == "spam", 1).otherwise(-1).alias("y")))
+    tokens = S.keyed_checkpoint(S.co_partition(tokens, KEY).sortWithinPartitions(KEY))
     rows = tokens.select(KEY, "y", "string_label")
-    counts = term_counts(tokens, KEY)
+    counts = S.keyed_checkpoint(term_counts(tokens, KEY).sortWithinPartitions(KEY))
     return rows, counts
 
 
@@ -34,8 +39,6 @@ def sgd_partial_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_epochs(spark: SparkSession, folder: str, steps: int = 20) -> S.LinearModel:
     rows, counts = _rows(spark, folder, "train")
-    rows = rows.checkpoint(eager=True)
-    counts = counts.checkpoint(eager=True)
     return S.train(rows, counts, steps, KEY)
 
 
