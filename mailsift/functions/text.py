@@ -50,20 +50,20 @@ def remove_words(tokens: Column, words: Iterable[str], ignore_case: bool = True)
     vocab = sorted({w.lower() if ignore_case else w for w in words})
     if not vocab:
         return tokens
-    stop = F.array(*[F.lit(w) for w in vocab])
+    # ``isin`` over a literal list becomes a hash-set lookup (InSet), not a scan.
     if ignore_case:
-        return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+        return F.filter(tokens, lambda t: ~F.lower(t).isin(vocab))
+    return F.filter(tokens, lambda t: ~t.isin(vocab))
 
 
 def keep_words(tokens: Column, stop_words: Iterable[str], min_length: int = 3) -> Column:
     """Keep tokens made only of letters, at least ``min_length`` code points
     long and not in ``stop_words`` (compared exactly)."""
     vocab = sorted(set(stop_words))
-    stop = F.array(*[F.lit(w) for w in vocab]) if vocab else F.array().cast("array<string>")
+    listed = (lambda t: t.isin(vocab)) if vocab else (lambda t: F.lit(False))
     return F.filter(
         tokens,
-        lambda t: t.rlike(ALL_LETTERS) & (F.length(t) >= min_length) & ~F.array_contains(stop, t),
+        lambda t: t.rlike(ALL_LETTERS) & (F.length(t) >= min_length) & ~listed(t),
     )
 
 
