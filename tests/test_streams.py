@@ -168,3 +168,36 @@ def test_stream_incremental_svm(spark, tiny):
     assert set(got) == set(w)
     for t in w:
         assert got[t] == pytest.approx(w[t], abs=1e-9)
+
+
+def test_replays_are_dropped_within_the_horizon_only(spark, scratch):
+    """Three micro-batches: a line, its replay an hour later, and a replay a day later."""
+    import datetime as dt
+    import os
+    import time
+
+    from mailsift.streaming.dedupe import first_deliveries
+    from mailsift.streaming.source import line_files
+
+    t0 = dt.datetime(2026, 10, 5, 8, 0, 0)
+    # Made-up envelope lines for the test.
+    value = '{"0": {"feature0": "s", "feature1": "m", "feature2": "ham"}}'
+    batches = [
+        [(1, "feed-a", t0, t0, value), (2, "feed-a", t0, t0 + dt.timedelta(seconds=1), value)],
+        [(1, "feed-a", t0, t0 + dt.timedelta(hours=1), value), (3, "feed-b", None, t0 + dt.timedelta(hours=1), "[1]")],
+        [(1, "feed-a", t0, t0 + dt.timedelta(days=1), value), (2, "feed-a", t0, t0 + dt.timedelta(days=1), value)],
+    ]
+    landing = os.path.join(scratch, "in")
+    schema = "line_id bigint, feed string, sent_at timestamp, arrived_at timestamp, value string"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        time.sleep(1.1)
+    stream = line_files(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+    out = os.path.join(scratch, "out")
+    q = (first_deliveries(stream, horizon_seconds=6 * 3600).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.line_id, r.arrived_at) for r in spark.read.parquet(out).collect())
+    assert got == [(1, t0), (1, t0 + dt.timedelta(days=1)), (2, t0 + dt.timedelta(seconds=1)),
+                   (2, t0 + dt.timedelta(days=1)), (3, t0 + dt.timedelta(hours=1))]
