@@ -41,3 +41,18 @@ def stem_and_join(tokens: Column) -> Column:
     Order and repeats are kept; an empty array gives the empty string.
     """
     return _udfs()[1](tokens)
+
+
+
+def register_sql_functions(spark) -> list[str]:
+    """Register the stemming UDFs for SQL queries and return their names.
+
+    ``porter_stem(word)`` stems one word; ``stem_join(tokens)`` stems every
+    token of an array and joins them by one space.  Both are Arrow-batched
+    and compose with Spark's own functions, for example
+    ``stem_join(filter(split(lower(message), '\\s+'), t -> length(t) > 2))``.
+    """
+    stem_one, stem_all = _udfs()
+    spark.udf.register("porter_stem", stem_one)
+    spark.udf.register("stem_join", stem_all)
+    return ["porter_stem", "stem_join"]

@@ -120,3 +120,22 @@ def test_approx_terms_within_bounds(spark, small):
     assert set(distinct) == set(per_label)
     for lab, terms in per_label.items():
         assert abs(distinct[lab] - len(terms)) <= 0.05 * len(terms)
+
+
+def test_stemming_functions_in_sql(spark, small):
+    from mailsift.functions.stemming import register_sql_functions
+    from mailsift.functions.text import WHITE_SPACE_RUN
+    from mailsift.sources.tables import mail_archive
+
+    assert register_sql_functions(spark) == ["porter_stem", "stem_join"]
+    mail_archive(spark, small).createOrReplaceTempView("archive_for_sql")
+    rows = spark.sql("""
+        SELECT msg_id, message,
+               stem_join(filter(split(lower(message), :ws), t -> t RLIKE '^[a-z]+$')) AS stems
+        FROM archive_for_sql WHERE message IS NOT NULL""", args={"ws": WHITE_SPACE_RUN}).collect()
+    assert rows
+    for r in rows:
+        words = [w for w in brute.tokenize_whitespace(r.message) if w.isascii() and w.isalpha()]
+        assert r.stems == " ".join(stem(w) for w in words)
+    got = spark.sql("SELECT porter_stem(w) AS s FROM VALUES ('caresses'), ('ponies'), (NULL) AS t(w)").collect()
+    assert [r.s for r in got] == ["caress", "poni", None]
