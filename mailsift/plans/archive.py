@@ -72,11 +72,12 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return TK.word_counts(normalize_text(spark, folder))
 
 
-def labelled_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible archive rows with split, cleaned label and stop-word-free tokens."""
+def labelled_tokens(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible archive rows with split, cleaned label and stop-word-free
+    tokens, plus the archive columns named in ``extra``."""
     english = stop_word_list(spark, folder, "english")
     labelled = A.with_split(A.labelled_messages(mail_archive(spark, folder)))
-    return labelled.select("msg_id", "string_label", "split",
+    return labelled.select("msg_id", *extra, "string_label", "split",
                            T.remove_words(T.tokenize_regex(F.col("message")), english).alias("filtered"))
 
 

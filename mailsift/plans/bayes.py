@@ -41,7 +41,7 @@ class BayesHoldout:
         term counts, scoring); a reliable checkpoint tokenizes once and
         survives the loss of an executor.
         """
-        return labelled_tokens(self.spark, self.folder).checkpoint(eager=True)
+        return labelled_tokens(self.spark, self.folder, ("feed",)).checkpoint(eager=True)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -84,6 +84,23 @@ class BayesHoldout:
         return self.score(rows).select("msg_id", "string_label", "prediction", "probability")
 
 
+def bayes_report_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdout report of :func:`bayes_holdout_report`, per delivering feed.
+
+    One model is fitted on all training rows; its test predictions are
+    grouped by the feed that delivered each message.  Feeds differ in their
+    spam share (a bulk relay carries far more), so a model that looks good
+    overall can still fail one feed.  Classes per feed are those that occur
+    in it as a true or a predicted label.
+    """
+    job = BayesHoldout(spark, folder)
+    test = job.tokens.where(F.col("split") == "test")
+    predictions = job.score(test).select("feed", "string_label", "prediction")
+    by = ["feed"]
+    stats = M.class_stats(M.confusion_matrix(predictions, by=by), by=by)
+    return M.report_table(stats.drop("correct"), M.report_summary(stats, by=by), by=by)
+
+
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Log priors and log term likelihoods of the fitted model."""
     return BayesHoldout(spark, folder).model.log_probabilities()
@@ -262,6 +279,39 @@ SELECT avg(abs(p - y)) AS mae,
        count(*)::BIGINT AS rows
 FROM pairs"""
 
+BAYES_REPORT_BY_FEED_SQL = "WITH" + SCORES_CTE + """,
+by_feed AS (SELECT e.*, a.feed FROM evaluation e JOIN mail_archive a USING (msg_id)),
+feed_classes AS (SELECT feed, string_label AS class FROM by_feed UNION SELECT feed, prediction FROM by_feed),
+feed_counts AS (
+  SELECT c.feed, c.class,
+         count(*) FILTER (WHERE f.string_label = c.class AND f.prediction = c.class) AS correct,
+         count(*) FILTER (WHERE f.prediction = c.class) AS predicted,
+         count(*) FILTER (WHERE f.string_label = c.class)::BIGINT AS support
+  FROM feed_classes c JOIN by_feed f ON f.feed = c.feed
+  GROUP BY c.feed, c.class),
+feed_report AS (
+  SELECT feed, class,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE correct / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE correct / support END AS recall,
+         support, correct
+  FROM feed_counts),
+feed_f1 AS (
+  SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                 ELSE 2 * precision * recall / (precision + recall) END AS f1
+  FROM feed_report),
+feed_summary AS (
+  SELECT feed, sum(correct) / sum(support) AS accuracy,
+         avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
+         sum(precision * support) / sum(support) AS weighted_precision,
+         sum(recall * support) / sum(support) AS weighted_recall,
+         sum(f1 * support) / sum(support) AS weighted_f1,
+         sum(support)::BIGINT AS support
+  FROM feed_f1 GROUP BY feed)
+SELECT feed, class AS row, precision, recall, f1, support FROM feed_f1
+UNION ALL SELECT feed, 'macro avg', macro_precision, macro_recall, macro_f1, support FROM feed_summary
+UNION ALL SELECT feed, 'weighted avg', weighted_precision, weighted_recall, weighted_f1, support FROM feed_summary
+UNION ALL SELECT feed, 'accuracy', NULL, NULL, accuracy, support FROM feed_summary"""
+
 BAYES_HOLDOUT_REPORT_SQL = "WITH" + SCORES_CTE + """
 SELECT class AS row, precision, recall, f1, support FROM report_f1
 UNION ALL SELECT 'macro avg', macro_precision, macro_recall, macro_f1, support FROM summary
