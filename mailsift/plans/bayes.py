@@ -135,9 +135,13 @@ def regression_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the predictions read as label indices (true index as target)."""
     job = BayesHoldout(spark, folder)
     idx = job.labels.select("string_label", "label")
+    # The label index is broadcast only when its counted size is a class
+    # list's; otherwise the joins shuffle.
+    small = idx.limit(B.MAX_CLASSES + 1).count() <= B.MAX_CLASSES
+    side = F.broadcast if small else (lambda df: df)
     pairs = (job.test_predictions
-             .join(F.broadcast(idx.withColumnRenamed("label", "y")), "string_label")
-             .join(F.broadcast(idx.select(F.col("string_label").alias("prediction"), F.col("label").alias("p"))),
+             .join(side(idx.withColumnRenamed("label", "y")), "string_label")
+             .join(side(idx.select(F.col("string_label").alias("prediction"), F.col("label").alias("p"))),
                    "prediction"))
     return M.regression_errors(pairs)
 

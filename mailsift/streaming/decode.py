@@ -114,6 +114,8 @@ def records_of(spark: SparkSession, tables: LandingTables, intervals: DataFrame)
     """Every landed record of the given intervals, whichever micro-batch landed it.
 
     The semi-join on the partition column lets Spark prune the scan to
-    those intervals' folders.
+    those intervals' folders.  The broadcast list holds one timestamp per
+    2-second interval the micro-batch spans, so its size is bounded by the
+    micro-batch's time span, not by its rows.
     """
     return landed_records(spark, tables).join(F.broadcast(intervals), "batch_start", "left_semi")
