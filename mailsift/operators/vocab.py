@@ -143,8 +143,9 @@ def approx_distinct_terms(tokens: DataFrame, relative_sd: float = 0.01,
 
     A 1% relative standard deviation keeps the estimate within 5% of the
     exact count with overwhelming probability; each partition ships one
-    fixed-size sketch per label instead of its terms.
+    fixed-size sketch per label instead of its terms.  Each row feeds only
+    its distinct terms to the sketch, which does not change the count.
     """
-    return (tokens.select("string_label", F.explode_outer(tokens_col).alias("term"))
+    return (tokens.select("string_label", F.explode_outer(F.array_distinct(F.col(tokens_col))).alias("term"))
             .groupBy("string_label")
             .agg(F.approx_count_distinct("term", relative_sd).cast("long").alias("terms")))
