@@ -92,3 +92,33 @@ def test_scoring_matches_closed_form(spark, monkeypatch, broadcast_limit):
     want = _brute_scores(ROWS, [r.term for r in vocab.collect()], classes)
     got = {r.msg_id: (r.prediction, round(r.probability, 9)) for r in B.score(model, df).collect()}
     assert got == want
+
+
+def test_scoring_with_struct_key_keeps_carried_columns(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    model = B.fit_naive_bayes(df, V.fit_vocabulary(df, size=6), V.index_labels(df))
+    plain = {r.msg_id: (r.prediction, r.probability) for r in B.score(model, df).collect()}
+    keyed = df.selectExpr("named_struct('id', msg_id, 'part', 0) AS rid", "'interval-1' AS batch", "filtered")
+    got = B.score(model, keyed, key="rid").collect()
+    assert {r.rid.id: (r.prediction, r.probability) for r in got} == plain
+    assert {r.batch for r in got} == {"interval-1"}
+
+
+def test_grouped_metrics_use_each_groups_own_classes(spark):
+    from mailsift.operators import metrics as M
+
+    # Made-up predictions: in feed b the class 'junk' occurs only as a prediction.
+    pairs = spark.createDataFrame(
+        [("a", "spam", "spam"), ("a", "ham", "spam"), ("a", "ham", "ham"),
+         ("b", "ham", "junk"), ("b", "ham", "ham")],
+        "feed string, string_label string, prediction string")
+    cells = {tuple(r) for r in M.confusion_matrix(pairs, by=["feed"]).collect()}
+    assert cells == {("a", "ham", "ham", 1), ("a", "ham", "spam", 1), ("a", "spam", "ham", 0),
+                     ("a", "spam", "spam", 1), ("b", "ham", "ham", 1), ("b", "ham", "junk", 1),
+                     ("b", "junk", "ham", 0), ("b", "junk", "junk", 0)}
+    stats = M.class_stats(M.confusion_matrix(pairs, by=["feed"]), by=["feed"])
+    got = {(r.feed, r["class"]): (r.precision, r.recall, r.support) for r in stats.collect()}
+    assert got == {("a", "spam"): (0.5, 1.0, 1), ("a", "ham"): (1.0, 0.5, 2),
+                   ("b", "ham"): (1.0, 0.5, 2), ("b", "junk"): (0.0, 0.0, 0)}
+    summary = {r.feed: (r.accuracy, r.support) for r in M.report_summary(stats, by=["feed"]).collect()}
+    assert summary == {"a": (2 / 3, 3), "b": (0.5, 2)}
