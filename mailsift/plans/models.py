@@ -7,7 +7,7 @@ index of all eligible rows.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,26 @@ class HoldoutRows:
         self.rows = rows
         self.key = key
         self.english = list(stop_words)
-        self.tokens = rows.select(key, "string_label", "split",
-                                  T.remove_words(T.tokenize_regex(F.col("message")), self.english).alias("filtered")
-                                  ).checkpoint(eager=True)
-        self.vocabulary_df = V.fit_vocabulary(self.tokens.where(F.col("split") == "train"), key).checkpoint(eager=True)
+        train_tokens = self._tokenize(rows.where(F.col("split") == "train"))
+        self.vocabulary_df = V.fit_vocabulary(train_tokens, key).checkpoint(eager=True)
         self.labels_df = V.index_labels(rows)
         self.vocabulary = ML.collect_vocabulary(self.vocabulary_df)
         self.labels = ML.collect_labels(self.labels_df)
 
+    def _tokenize(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.key, "string_label", "split",
+                           T.remove_words(T.tokenize_regex(F.col("message")), self.english).alias("filtered"))
+
+    @cached_property
+    def tokens(self) -> DataFrame:
+        """Token arrays of every row, written once to the checkpoint folder.
+
+        Only the closed-form naive Bayes reads them (several times); the
+        MLlib pipelines tokenize inside their own stages, so the forest and
+        SVM jobs never write this table.
+        """
+        return self._tokenize(self.rows).checkpoint(eager=True)
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("split") == "train")
