@@ -157,9 +157,14 @@ def bayes_holdout_report(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "bayes_holdout_report")
     job.test_predictions.write.mode("overwrite").parquet(f"{out}/test_predictions")
     predictions = spark.read.parquet(f"{out}/test_predictions")
-    stats = M.class_stats(M.confusion_matrix(predictions))
-    report = M.report_table(stats.drop("correct"), M.report_summary(stats))
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
+    # The per-class table (one row per class) feeds all four parts of the
+    # report; cached, the confusion counts are aggregated once.
+    stats = M.class_stats(M.confusion_matrix(predictions)).persist()
+    try:
+        report = M.report_table(stats.drop("correct"), M.report_summary(stats))
+        report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
+    finally:
+        stats.unpersist()
     return spark.read.parquet(f"{out}/report")
 
 
