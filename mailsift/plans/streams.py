@@ -8,7 +8,6 @@ tables in a fresh folder under the checkpoint root and returns them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailsift.config import new_run_dir
 from mailsift.sources.tables import stop_word_list

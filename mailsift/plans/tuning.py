@@ -10,7 +10,7 @@ fixed by a hash of the message id, so a search is repeatable end to end.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from mailsift.functions.porter import stem
