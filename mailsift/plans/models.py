@@ -26,13 +26,15 @@ from mailsift.sources.tables import mail_archive, stop_word_list
 class HoldoutRows:
     """Labelled rows with a split, and the feature space fitted on their training part.
 
-    ``rows`` has ``key``, ``message``, ``string_label`` and ``split``.  The
-    vocabulary comes from the training rows, the label index from all rows.
+    ``rows`` has ``key``, ``message``, ``string_label`` and ``split``, plus
+    any columns named in ``by`` that reports are grouped by.  The vocabulary
+    comes from the training rows, the label index from all rows.
     """
 
-    def __init__(self, rows: DataFrame, stop_words, key: str = "msg_id"):
+    def __init__(self, rows: DataFrame, stop_words, key: str = "msg_id", by: tuple[str, ...] = ()):
         self.rows = rows
         self.key = key
+        self.by = list(by)
         self.english = list(stop_words)
         train_tokens = self._tokenize(rows.where(F.col("split") == "train"))
         self.vocabulary_df = V.fit_vocabulary(train_tokens, key).checkpoint(eager=True)
@@ -41,7 +43,7 @@ class HoldoutRows:
         self.labels = ML.collect_labels(self.labels_df)
 
     def _tokenize(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.key, "string_label", "split",
+        return rows.select(self.key, *self.by, "string_label", "split",
                            T.remove_words(T.tokenize_regex(F.col("message")), self.english).alias("filtered"))
 
     @cached_property
@@ -71,20 +73,20 @@ class HoldoutRows:
         train = self.tokens.where(F.col("split") == "train")
         model = B.fit_naive_bayes(train, self.vocabulary_df, self.labels_df)
         test = self.tokens.where(F.col("split") == "test")
-        return B.score(model, test.select(key, "string_label", "filtered"), key) \
-            .select(key, "string_label", "prediction")
+        return B.score(model, test.select(key, *self.by, "string_label", "filtered"), key) \
+            .select(key, *self.by, "string_label", "prediction")
 
 
 class ModelInputs(HoldoutRows):
     """The archive's eligible rows with the 70/30 split."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by: tuple[str, ...] = ()):
         self.spark = spark
         self.folder = folder
         english = stop_word_list(spark, folder, "english")
         eligible = A.with_split(A.labelled_messages(mail_archive(spark, folder))) \
-            .select("msg_id", "message", "string_label", "split")
-        super().__init__(eligible, english, "msg_id")
+            .select("msg_id", *by, "message", "string_label", "split")
+        super().__init__(eligible, english, "msg_id", by)
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,21 +122,27 @@ def evaluate_models(inputs: HoldoutRows) -> DataFrame:
 
     A model that cannot be fitted (no training or test rows, an empty
     vocabulary, or fewer than two of spam and ham for the SVM) gets one row
-    with its reason in ``status`` instead of failing the job.
+    with its reason in ``status`` instead of failing the job.  With grouping
+    columns (``inputs.by``) each model's report is given per group, and a
+    skipped model's row has them null.
     """
     spark = inputs.rows.sparkSession
     key = inputs.key
+    by = inputs.by
     counts = inputs.rows.groupBy("split").count().collect()
     n = {r.split: r["count"] for r in counts}
     svm_counts = {r.string_label: r["count"] for r in inputs.train.where(F.col("string_label").isin(*SPAM_HAM))
                   .groupBy("string_label").count().collect()}
 
     def skipped(name: str, reason: str) -> DataFrame:
-        return spark.createDataFrame([(name, None, None, None, None, None, reason)], REPORT_SCHEMA)
+        row = spark.createDataFrame([(name, None, None, None, None, None, reason)], REPORT_SCHEMA)
+        return row.select("model", *[F.lit(None).cast("string").alias(b) for b in by],
+                          "row", "precision", "recall", "f1", "support", "status")
 
     def report(name: str, preds: DataFrame) -> DataFrame:
-        stats = M.class_stats(M.confusion_matrix(preds.select("string_label", "prediction")))
-        table = M.report_table(stats.drop("correct"), M.report_summary(stats))
+        pairs = preds.select(*by, "string_label", "prediction")
+        stats = M.class_stats(M.confusion_matrix(pairs, by=by), by=by)
+        table = M.report_table(stats.drop("correct"), M.report_summary(stats, by=by), by=by)
         return table.select(F.lit(name).alias("model"), "*", F.lit("ok").alias("status"))
 
     common = None
@@ -150,14 +158,14 @@ def evaluate_models(inputs: HoldoutRows) -> DataFrame:
             out.append(skipped(name, common))
             continue
         if name == "random_forest":
-            preds = ML.predicted_class(inputs.fit(ML.forest_classifier()), inputs.test, [key, "string_label"])
+            preds = ML.predicted_class(inputs.fit(ML.forest_classifier()), inputs.test, [key, *by, "string_label"])
         elif name == "linear_svm":
             if len(svm_counts) < 2:
                 out.append(skipped(name, "not_binary"))
                 continue
             svm_train = inputs.train.where(F.col("string_label").isin(*SPAM_HAM))
             preds = ML.predicted_class(inputs.fit(ML.linear_svm(), svm_train, SPAM_HAM), inputs.test,
-                                       [key, "string_label"])
+                                       [key, *by, "string_label"])
         else:
             preds = inputs.bayes_predictions()
         out.append(report(name, preds))
@@ -174,6 +182,16 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_models(ModelInputs(spark, folder))
 
 
+def compare_models_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The model comparison of :func:`compare_models`, reported per feed.
+
+    The models are fitted once on all training rows; each model's test
+    predictions are scored separately for every feed that delivered test
+    messages, since feeds differ in their spam share.
+    """
+    return evaluate_models(ModelInputs(spark, folder, by=("feed",)))
+
+
 def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     return A.labelled_messages(mail_archive(spark, folder)).select("msg_id", "message", "string_label")
 

@@ -35,3 +35,15 @@ CASES = [
 def test_job_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_model_comparison_by_feed_bayes_rows_match_sql(spark, small):
+    from pyspark.sql import functions as F
+
+    from mailsift.plans import models
+
+    report = models.compare_models_by_feed(spark, small)
+    bayes_rows = report.where(F.col("model") == "naive_bayes").drop("model", "status")
+    assert_same(bayes_rows, small, bayes.BAYES_REPORT_BY_FEED_SQL)
+    per_model = {(r.model, r.feed) for r in report.where(F.col("row") == "accuracy").collect()}
+    assert {m for m, _ in per_model} == {"random_forest", "linear_svm", "naive_bayes"}
