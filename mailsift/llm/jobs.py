@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.llm.byte_bpe import encode_documents, read_ranks
 from mailsift.llm.exact_dedup import exact_duplicates
+from mailsift.llm.mixing import mix_documents
 from mailsift.llm.near_dedup import near_duplicates
+from mailsift.llm.toxicity import fit_on_labels, score_documents
 from mailsift.sources.tables import table_path
 
 
@@ -35,3 +37,15 @@ def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def toxic_document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    docs = corpus_table(spark, folder, "documents")
+    return score_documents(docs, fit_on_labels(docs, corpus_table(spark, folder, "labels")))
+
+
+def mixed_document_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of staying in the flattened mix, and whether it does."""
+    mixed = mix_documents(corpus_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "lang", "mix.*")
