@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.llm.byte_bpe import encode_documents, read_ranks
 from mailsift.llm.exact_dedup import exact_duplicates
+from mailsift.llm.html_text import extract_pages
 from mailsift.llm.mixing import mix_documents
 from mailsift.llm.near_dedup import near_duplicates
 from mailsift.llm.toxicity import fit_on_labels, score_documents
+from mailsift.llm.vector_dedup import near_duplicate_vectors
 from mailsift.sources.tables import table_path
 
 
@@ -49,3 +51,13 @@ def mixed_document_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of staying in the flattened mix, and whether it does."""
     mixed = mix_documents(corpus_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "lang", "mix.*")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_pages(corpus_table(spark, folder, "pages"))
+
+
+def near_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate groups of all embeddings."""
+    return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
