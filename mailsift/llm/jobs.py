@@ -6,13 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailsift.config import new_run_dir
 from mailsift.llm.byte_bpe import encode_documents, read_ranks
 from mailsift.llm.exact_dedup import exact_duplicates
 from mailsift.llm.html_text import extract_pages
+from mailsift.llm.id_store import read_documents, write_ids
 from mailsift.llm.mixing import mix_documents
 from mailsift.llm.near_dedup import near_duplicates
 from mailsift.llm.toxicity import fit_on_labels, score_documents
 from mailsift.llm.vector_dedup import near_duplicate_vectors
+from mailsift.llm.warc import read_archives, write_archives
 from mailsift.sources.tables import table_path
 
 
@@ -61,3 +64,18 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate groups of all embeddings."""
     return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as read back from the WARC archives that it was written to."""
+    path = f"{new_run_dir(spark, 'warc')}/archives"
+    write_archives(corpus_table(spark, folder, "pages"), path)
+    return read_archives(spark, path)
+
+
+def stored_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from binary files."""
+    path = f"{new_run_dir(spark, 'token-ids')}/store"
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        write_ids(corpus_table(spark, folder, "documents"), file.read(), path)
+    return read_documents(spark, path)
