@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import struct
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -32,7 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Entries that a worker process remembers; they bound its memory and change no
 # result.
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
+MAX_PIECES = 250_000
 MAX_PAIRS = 400_000
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -65,12 +65,12 @@ class BytePairCodec:
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
-        self.packed = {rank: struct.pack("<I", rank) for rank in self.tokens}
         self.pieces = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, rank)
         self._neighbours = _Memo(self._may_follow, MAX_PAIRS)
+        self._pieces = _Memo(lambda piece: np.array(self.encode_piece(piece), "<u4").tobytes(), MAX_PIECES)
         self._words = _Memo(lambda word: self._chunk(" " + word), MAX_WORDS)
 
     def encode(self, text: str) -> bytes:
@@ -89,7 +89,7 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def _chunk(self, text: str) -> bytes:
-        return b"".join([self.packed[rank] for piece in self.pieces(text) for rank in self.encode_piece(piece)])
+        return b"".join(map(self._pieces.__getitem__, self.pieces(text)))
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ranks of one piece: longest match first, stepping back where none may follow."""
