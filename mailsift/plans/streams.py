@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.config import new_run_dir
-from mailsift.sources.tables import stop_word_list
+from mailsift.sources.tables import stop_word_list, table_path
 from mailsift.streaming import decode as SD
 from mailsift.streaming import jobs as SJ
 from mailsift.streaming import reports as SR
@@ -21,7 +21,8 @@ DRAIN = {"availableNow": True}
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return line_files(spark, folder, glob="mail_lines.parquet")
+    # The pattern takes a table stored as one file as well as a folder of part files.
+    return line_files(spark, table_path(folder, "mail_lines") + "*")
 
 
 def run_decode(spark: SparkSession, folder: str, job: str, after=()) -> SD.LandingTables:
@@ -125,7 +126,7 @@ def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     from mailsift.operators import models as ML
     from mailsift.plans.models import _full_batch_model, default_model_path
 
-    model, _ = ML.load_or_fit(default_model_path(spark), lambda: _full_batch_model(spark, folder))
+    model, _ = ML.load_or_fit(default_model_path(spark, folder), lambda: _full_batch_model(spark, folder))
     run = new_run_dir(spark, "stream_score_saved_model")
     tables = SD.LandingTables(f"{run}/tables")
     query = SD.start_decode_stream(_lines(spark, folder), tables, f"{run}/checkpoint", DRAIN,

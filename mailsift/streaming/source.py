@@ -27,10 +27,11 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a text socket, stamped with their arrival time.
 
     A socket cannot replay, so a job on it can restart but not recover the
-    lines in flight; use a file source where recovery matters.  The line id
-    is a hash of the line, as a socket producer sends none.
+    lines in flight; use a file source where recovery matters.  A socket
+    producer sends no line ids, so every line gets a random one and equal
+    lines stay apart.
     """
     raw = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-    return raw.select(F.xxhash64("value").alias("line_id"), F.lit("socket").alias("feed"),
+    return raw.select(F.xxhash64(F.uuid()).alias("line_id"), F.lit("socket").alias("feed"),
                       F.lit(None).cast("timestamp").alias("sent_at"),
                       F.current_timestamp().alias("arrived_at"), "value")

@@ -1,6 +1,9 @@
 """Stream jobs over the line table against plain Python over the same rows."""
 
+import datetime as dt
 import math
+import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +11,11 @@ import pytest
 import brute
 from mailsift.functions.porter import stem
 from mailsift.plans import streams
-from mailsift.sources.tables import table_path
+from mailsift.sources.tables import MAIL_LINES_SCHEMA, table_path
+from mailsift.streaming.decode import LandingTables, run_until_drained, start_decode_stream
+from mailsift.streaming.dedupe import first_deliveries
+from mailsift.streaming.online_svm import OnlineSvm
+from mailsift.streaming.source import line_files
 
 
 def _lines(folder):
@@ -170,34 +177,56 @@ def test_stream_incremental_svm(spark, tiny):
         assert got[t] == pytest.approx(w[t], abs=1e-9)
 
 
-def test_replays_are_dropped_within_the_horizon_only(spark, scratch):
-    """Three micro-batches: a line, its replay an hour later, and a replay a day later."""
-    import datetime as dt
-    import os
-    import time
-
-    from mailsift.streaming.dedupe import first_deliveries
-    from mailsift.streaming.source import line_files
-
-    t0 = dt.datetime(2026, 10, 5, 8, 0, 0)
-    # Made-up envelope lines for the test.
-    value = '{"0": {"feature0": "s", "feature1": "m", "feature2": "ham"}}'
-    batches = [
-        [(1, "feed-a", t0, t0, value), (2, "feed-a", t0, t0 + dt.timedelta(seconds=1), value)],
-        [(1, "feed-a", t0, t0 + dt.timedelta(hours=1), value), (3, "feed-b", None, t0 + dt.timedelta(hours=1), "[1]")],
-        [(1, "feed-a", t0, t0 + dt.timedelta(days=1), value), (2, "feed-a", t0, t0 + dt.timedelta(days=1), value)],
-    ]
-    landing = os.path.join(scratch, "in")
-    schema = "line_id bigint, feed string, sent_at timestamp, arrived_at timestamp, value string"
+def _deliver(spark, landing, batches):
+    """One file per micro-batch, oldest first."""
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        spark.createDataFrame(rows, MAIL_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
         time.sleep(1.1)
-    stream = line_files(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+    return line_files(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+
+
+# A made-up envelope line for the tests.
+VALUE = '{"0": {"feature0": "s", "feature1": "m", "feature2": "ham"}}'
+START = dt.datetime(2026, 10, 5, 8, 0, 0)
+
+
+def test_late_lines_land_and_replays_never_do(spark, scratch):
+    """Lines out of order in five micro-batches, then a replay a day later."""
+    minutes = [0, 60, 5, 120, 30]
+    batches = [[(i, "feed-a", None, START + dt.timedelta(minutes=m), VALUE)] for i, m in enumerate(minutes)]
+    batches.append([(i, "feed-a", None, START + dt.timedelta(days=1), VALUE) for i in range(3)])
     out = os.path.join(scratch, "out")
-    q = (first_deliveries(stream, horizon_seconds=6 * 3600).writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    query = (first_deliveries(_deliver(spark, os.path.join(scratch, "in"), batches)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     got = sorted((r.line_id, r.arrived_at) for r in spark.read.parquet(out).collect())
-    assert got == [(1, t0), (1, t0 + dt.timedelta(days=1)), (2, t0 + dt.timedelta(seconds=1)),
-                   (2, t0 + dt.timedelta(days=1)), (3, t0 + dt.timedelta(hours=1))]
+    assert got == [(i, START + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+
+
+def test_stream_reads_a_table_of_part_files(spark, tiny, scratch):
+    spark.read.parquet(table_path(tiny, "mail_lines")).repartition(3).write.parquet(table_path(scratch, "mail_lines"))
+    want = streams.stream_decode_messages(spark, tiny)
+    got = streams.stream_decode_messages(spark, scratch)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_late_interval_redoes_later_model_versions(spark, scratch):
+    """The same labelled lines in order and out of order give the same weights."""
+    # Made-up messages for the test.
+    def line(i, seconds, words, label):
+        value = '{"0": {"feature0": "s", "feature1": "%s", "feature2": "%s"}}' % (words, label)
+        return i, "feed-a", None, START + dt.timedelta(seconds=seconds), value
+
+    lines = [line(1, 0, "cheap pills", "spam"), line(2, 10, "lunch plans", "ham"), line(3, 20, "cheap lunch", "spam")]
+    found = []
+    for name, order in (("sorted", [0, 1, 2]), ("late", [0, 2, 1])):
+        root = os.path.join(scratch, name)
+        svm = OnlineSvm(f"{root}/model", [])
+        query = start_decode_stream(_deliver(spark, f"{root}/in", [[lines[i]] for i in order]),
+                                    LandingTables(f"{root}/tables"), f"{root}/ckpt", {"availableNow": True},
+                                    [svm.follow_up()])
+        run_until_drained(query)
+        found.append({r.term: round(r.weight, 9) for r in svm.final_model(spark).as_rows().collect()})
+    assert found[0] == found[1] and len(found[0]) > 2
