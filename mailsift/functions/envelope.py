@@ -11,15 +11,25 @@ Parsing uses ``from_json`` into ``map<string, map<string, string>>``: it keeps
 entry order and repeated keys, renders numbers and booleans as their JSON
 text, and yields null for a line that is not such an object (bad JSON, cut
 off, empty, an array or scalar, or an envelope value that is not an object
-or null).
+or null).  The parser stops after the first value, so the line is read as an
+array's first element before a known last one: text after the object then
+makes the array come out wrong.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENVELOPE_TYPE = "map<string,map<string,string>>"
+_END = "end of line"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _first_position_last_value(entries: Column) -> Column:
@@ -42,7 +52,10 @@ def _first_position_last_value(entries: Column) -> Column:
 
 def parse_envelope(value: Column) -> Column:
     """``map<string, map<string,string>>`` of a raw line, null for a bad line."""
-    return F.from_json(value, ENVELOPE_TYPE)
+    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":null}}]')), f"array<{ENVELOPE_TYPE}>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return _once(wrapped, lambda found: F.when(
+        (F.size(found) == 2) & F.map_contains_key(F.get(found, F.lit(1)), _END), F.get(found, F.lit(0))))
 
 
 def envelope_entries(value: Column) -> Column:
@@ -52,13 +65,13 @@ def envelope_entries(value: Column) -> Column:
     a bad line, empty for ``{}``.  ``fields`` is null for a JSON null record
     and otherwise a map whose field names are distinct, in document order.
     """
-    entries = _first_position_last_value(F.map_entries(parse_envelope(value)))
+    entries = _once(F.map_entries(parse_envelope(value)), _first_position_last_value)
     return F.transform(
         entries,
         lambda e: F.struct(
             e["key"].alias("key"),
             F.when(e["value"].isNull(), F.lit(None)).otherwise(
-                F.map_from_entries(_first_position_last_value(F.map_entries(e["value"])))
+                F.map_from_entries(_once(F.map_entries(e["value"]), _first_position_last_value))
             ).alias("fields"),
         ),
     )

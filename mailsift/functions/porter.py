@@ -15,43 +15,33 @@ from __future__ import annotations
 _VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Whether each letter is a consonant, in one pass from the left."""
+    found: list[bool] = []
+    for ch in word:
+        found.append(ch not in _VOWELS if ch != "y" else not found or not found[-1])
+    return found
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC){m}[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
-            m += 1
-        prev_vowel = vowel
-    return m
+    kinds = _consonants(stem)
+    return sum(now and not before for before, now in zip(kinds, kinds[1:], strict=False))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(stem: str) -> bool:
-    return (len(stem) >= 2 and stem[-1] == stem[-2]
-            and _is_consonant(stem, len(stem) - 1))
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonants(stem)[-1]
 
 
 def _ends_cvc(stem: str) -> bool:
     """*o: consonant-vowel-consonant, the last not w, x or y."""
     if len(stem) < 3:
         return False
-    n = len(stem)
-    return (_is_consonant(stem, n - 3) and not _is_consonant(stem, n - 2)
-            and _is_consonant(stem, n - 1) and stem[-1] not in "wxy")
+    return _consonants(stem)[-3:] == [True, False, True] and stem[-1] not in "wxy"
 
 
 # Step 2 and step 3 rules of the paper: (suffix, replacement), applied when

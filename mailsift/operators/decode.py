@@ -7,7 +7,7 @@ delivered many times is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import envelope as env
@@ -21,11 +21,9 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
 
     One row per input row.  ``entries`` is null for a bad line, 0 for ``{}``.
     """
-    entries = env.envelope_entries(F.col("value"))
-    return lines.select(
-        "line_id", "arrived_at",
-        entries.isNotNull().alias("parsed"),
-        F.when(entries.isNull(), F.lit(None)).otherwise(F.size(entries)).cast("int").alias("entries"))
+    return (lines.select("line_id", "arrived_at", F.size(env.envelope_entries(F.col("value"))).alias("size"))
+            .select("line_id", "arrived_at", (F.coalesce("size", F.lit(-1)) >= 0).alias("parsed"),
+                    F.when(F.col("size") >= 0, F.col("size")).cast("int").alias("entries")))
 
 
 def explode_entries(lines: DataFrame, *keep: str) -> DataFrame:
@@ -95,17 +93,16 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
     ``bad_line`` with the raw value; null records ``null_record`` and records
     with another field count than three ``field_count``, with their position.
     """
-    entries = env.envelope_entries(F.col("value"))
-    bad = (lines.where(entries.isNull())
-           .select("line_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_line").alias("reason"),
-                   "feed", "arrived_at", "value"))
-    recs = explode_entries(lines, "line_id", "feed", "arrived_at")
-    rejected = (recs.where(~env.is_bound_record(F.col("fields")))
-                .select("line_id", "pos",
-                        F.when(F.col("fields").isNull(), F.lit("null_record"))
-                        .otherwise(F.lit("field_count")).alias("reason"),
-                        "feed", "arrived_at", F.lit(None).cast("string").alias("value")))
-    return bad.unionByName(rejected)
+    def reject(entry: Column, pos: Column) -> Column:
+        reason = (F.when(entry["fields"].isNull(), "null_record")
+                  .when(~env.is_bound_record(entry["fields"]), "field_count"))
+        return F.struct(pos.cast("int").alias("pos"), reason.alias("reason"))
+
+    bad_line = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit("bad_line").alias("reason")))
+    rejects = F.filter(F.transform(env.envelope_entries(F.col("value")), reject), lambda r: r["reason"].isNotNull())
+    return (lines.select("line_id", "feed", "arrived_at", "value", F.explode(F.coalesce(rejects, bad_line)).alias("r"))
+            .select("line_id", "r.pos", "r.reason", "feed", "arrived_at",
+                    F.when(F.col("r.reason") == "bad_line", F.col("value")).alias("value")))
 
 
 def decode_messages(lines: DataFrame, batch_seconds: int = 2) -> DataFrame:
@@ -123,8 +120,8 @@ def batch_counts(lines: DataFrame, batch_seconds: int = 2) -> DataFrame:
     Counting happens per line first (no explode), then one aggregation by
     interval with map-side combining.
     """
-    entries = env.envelope_entries(F.col("value"))
-    per_line = lines.select(
+    entries = F.col("entries")
+    per_line = lines.select("arrived_at", env.envelope_entries(F.col("value")).alias("entries")).select(
         interval_start(F.col("arrived_at"), batch_seconds).alias("batch_start"),
         entries.isNull().cast("long").alias("bad"),
         F.coalesce(F.size(F.filter(entries, lambda e: env.is_bound_record(e["fields"]))), F.lit(0)).alias("ok"),

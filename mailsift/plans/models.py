@@ -7,6 +7,8 @@ index of all eligible rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
@@ -236,14 +238,15 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
     return describe(PipelineModel.load(path))
 
 
-def default_model_path(spark: SparkSession, name: str = "forest") -> str:
-    return f"{checkpoint_root(spark)}/models/{name}"
+def default_model_path(spark: SparkSession, folder: str, name: str = "forest") -> str:
+    """Where the model fitted on the tables of ``folder`` is saved: a path of its own for each folder."""
+    return f"{checkpoint_root(spark)}/models/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def load_or_fit(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Load the saved forest (fitting and saving it first if there is none) and
     predict every non-empty archive message."""
-    path = path or default_model_path(spark)
+    path = path or default_model_path(spark, folder)
     model, _ = ML.load_or_fit(path, lambda: _full_batch_model(spark, folder))
     rows = A.drop_empty_messages(mail_archive(spark, folder)).select(
         "msg_id", "message", T.clean_label(F.col("class")).alias("string_label"))

@@ -41,13 +41,17 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def decode_line(value):
     """None for a bad line, else a list of (key, fields) with fields None or a
     list of (name, text) pairs."""
     if value is None:
         return None
     try:
-        doc = json.loads(value, object_pairs_hook=_pairs)
+        doc = json.loads(value, object_pairs_hook=_pairs, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         return None
     if not isinstance(doc, _Pairs):
