@@ -39,8 +39,8 @@ SHARDS_PER_FILE = 4
 # Documents that the dictionary is trained on, ids taken from each, and its size.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 2048, 64 << 10
 ROWS_PER_RANGE = 8192
-# Words that a worker process remembers.
-MAX_WORDS = 300_000
+# Words and stems that a worker process remembers, and stems that the tokenizer gets at once.
+MAX_WORDS, MAX_STEMS, ENCODED_AT_ONCE = 150_000, 250_000, 4000
 
 FRAME_SCHEMA = "part int, doc_id long, tokens long, frame binary"
 READ_SCHEMA = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -49,28 +49,49 @@ READ_SCHEMA = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
 class WordEncoder:
     """Encodes texts with a tokenizer that treats white-space separated words apart.
 
-    A word's ids don't depend on its neighbours, so the tokenizer sees each
-    new word once, and repeated ones are looked up.
+    A word's ids don't depend on its neighbours, nor on the case of ASCII
+    letters, and a final full stop or comma is a token of its own.  So the
+    tokenizer sees each new stem once, and repeated words are looked up.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        joined = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > MAX_WORDS:
-            for word in new:
-                del self.known[word]
+        new = {word: _stem(word) for word in {word for words in split for word in words} - self.words.keys()}
+        unknown = list({part for parts in new.values() for part in parts} - self.stems.keys())
+        for at in range(0, len(unknown), ENCODED_AT_ONCE):
+            part = unknown[at:at + ENCODED_AT_ONCE]
+            for stem, encoding in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+                self.stems[stem] = np.array(encoding.ids, "<u4").tobytes()
+        for word, parts in new.items():
+            self.words[word] = b"".join([self.stems[part] for part in parts])
+        joined = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        _forget(self.words, new, MAX_WORDS)
+        _forget(self.stems, unknown, MAX_STEMS)
         return joined
 
 
+def _stem(word: str) -> tuple[str, ...]:
+    stem = word[:-1] if word[-1:] in (".", ",") else word
+    if not stem.isalpha():
+        return (word,)
+    own = stem.lower() if stem.isascii() else stem
+    return (own,) if stem is word else (own, word[-1])
+
+
+def _forget(known: dict[str, bytes], latest: Iterable[str], limit: int) -> None:
+    """Drop what the last call added if the dictionary is over its limit."""
+    if len(known) > limit:
+        for key in latest:
+            del known[key]
+
+
 # Python counts these as white space, the tokenizer doesn't; texts with them are encoded whole.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -107,8 +128,8 @@ def _compress(definition: str, end_id: int, dictionary: bytes, bounds: list[int]
         own, end = _encoder(definition), struct.pack("<I", end_id)
         pack = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 250):
+                batch = whole.slice(at, 250)
                 ids = [i + end for i in own.encode([text or "" for text in batch.column(1).to_pylist()])]
                 part = np.searchsorted(bounds, batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
                 yield pa.RecordBatch.from_arrays(
@@ -209,7 +230,8 @@ def write_ids(docs: DataFrame, definition: str, path: str, end_id: int = END_ID)
     """
     spark = docs.sparkSession
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = own.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).select(F.substring("text", 1, 4 * SAMPLE_IDS))
+    chosen = own.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).distinct()
+    sample = own.join(F.broadcast(chosen), "doc_id").select(F.substring("text", 1, 4 * SAMPLE_IDS))
     dictionary = train_dictionary([row["ids"] for row in sample.mapInArrow(_ids(definition, end_id), "ids binary").collect()])
     known = hashlib.sha256(dictionary).hexdigest()
     ranges = min(10_000, own.count() // ROWS_PER_RANGE)
