@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Entries that a worker process remembers; they bound its memory and change no
 # result.
-MAX_WORDS = 200_000
-MAX_PIECES = 250_000
+MAX_WORDS = 350_000
+MAX_PIECES = 450_000
 MAX_PAIRS = 400_000
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -65,6 +65,10 @@ class BytePairCodec:
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
+        tokens = [self.tokens.get(rank, b"") for rank in range(max(self.tokens) + 1)]
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self._sizes = np.array([len(token) for token in tokens])
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self.pieces = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -86,7 +90,11 @@ class BytePairCodec:
         return self._chunk(first) + b"".join(map(self._words.__getitem__, rest))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        """The bytes of all tokens in a row, gathered from one array that holds every token's."""
+        ranks = np.frombuffer(ids, "<u4")
+        sizes = self._sizes[ranks]
+        before = np.cumsum(sizes) - sizes
+        return self._bytes[np.repeat(self._starts[ranks] - before, sizes) + np.arange(sizes.sum())].tobytes()
 
     def _chunk(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self.pieces(text)))
