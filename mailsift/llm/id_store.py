@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 import struct
 import zlib
@@ -34,13 +35,13 @@ from mailsift.llm.binary_files import read_binary, write_binary
 END_ID = 2
 MAGIC = b"IDSTORE1"
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("tokens", "<u4"), ("null", "<u4")])
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 SHARDS_PER_FILE = 4
 # Documents that the dictionary is trained on, ids taken from each, and its size.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 2048, 64 << 10
 ROWS_PER_RANGE = 8192
 # Words and stems that a worker process remembers, and stems that the tokenizer gets at once.
-MAX_WORDS, MAX_STEMS, ENCODED_AT_ONCE = 150_000, 250_000, 4000
+MAX_WORDS, MAX_STEMS, ENCODED_AT_ONCE = 200_000, 350_000, 4000
 
 FRAME_SCHEMA = "part int, doc_id long, tokens long, frame binary"
 READ_SCHEMA = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -57,6 +58,9 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        names = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(names.values()) + 1, bool)
+        self.final[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
@@ -66,9 +70,7 @@ class WordEncoder:
         new = {word: _stem(word) for word in {word for words in split for word in words} - self.words.keys()}
         unknown = list({part for parts in new.values() for part in parts} - self.stems.keys())
         for at in range(0, len(unknown), ENCODED_AT_ONCE):
-            part = unknown[at:at + ENCODED_AT_ONCE]
-            for stem, encoding in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.stems[stem] = np.array(encoding.ids, "<u4").tobytes()
+            self._learn(unknown[at:at + ENCODED_AT_ONCE])
         for word, parts in new.items():
             self.words[word] = b"".join([self.stems[part] for part in parts])
         joined = [b"".join(map(self.words.__getitem__, words)) for words in split]
@@ -76,6 +78,19 @@ class WordEncoder:
         _forget(self.stems, unknown, MAX_STEMS)
         return joined
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new stems, purely alphabetic ones as one text that is cut after each word's last token."""
+        plain = [part for part in parts if part.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.final[ids]) + 1) if len(ids) else ids
+        if len(ends) == len(plain):
+            joined = ids.tobytes()
+            self.stems.update(zip(plain, map(joined.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())),
+                                  strict=True))
+            parts = [part for part in parts if not part.isalpha()]
+        for part, encoding in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
+            self.stems[part] = np.array(encoding.ids, "<u4").tobytes()
+
 
 def _stem(word: str) -> tuple[str, ...]:
     stem = word[:-1] if word[-1:] in (".", ",") else word
@@ -99,6 +114,8 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def _encoder(definition: str) -> WordEncoder:
+    # Spark runs a worker per core; threads of the tokenizer's own would only add memory and waiting.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if definition not in _encoders:
         _encoders.clear()
         _encoders[definition] = WordEncoder(definition)
@@ -126,7 +143,10 @@ def _ids(definition: str, end_id: int):
 def _compress(definition: str, end_id: int, dictionary: bytes, bounds: list[int]):
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = _encoder(definition), struct.pack("<I", end_id)
-        pack = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        if dictionary:
+            shared.precompute_compress(level=1)
+        pack = zstandard.ZstdCompressor(level=1, dict_data=shared).compress
         for whole in batches:
             for at in range(0, len(whole), 250):
                 batch = whole.slice(at, 250)
