@@ -14,7 +14,7 @@ from mailsift.plans import streams
 from mailsift.sources.tables import MAIL_LINES_SCHEMA, table_path
 from mailsift.streaming.decode import LandingTables, run_until_drained, start_decode_stream
 from mailsift.streaming.dedupe import first_deliveries
-from mailsift.streaming.online_svm import OnlineSvm
+from mailsift.streaming.online_svm import OnlineSvm, plan_runs
 from mailsift.streaming.source import line_files
 
 
@@ -221,12 +221,17 @@ def test_late_interval_redoes_later_model_versions(spark, scratch):
 
     lines = [line(1, 0, "cheap pills", "spam"), line(2, 10, "lunch plans", "ham"), line(3, 20, "cheap lunch", "spam")]
     found = []
-    for name, order in (("sorted", [0, 1, 2]), ("late", [0, 2, 1])):
+    for name, order, size in (("sorted", [0, 1, 2], 1000), ("late", [0, 2, 1], 1000), ("spread", [0, 2, 1], 0)):
         root = os.path.join(scratch, name)
-        svm = OnlineSvm(f"{root}/model", [])
+        svm = OnlineSvm(f"{root}/model", [], task_bytes=size)
         query = start_decode_stream(_deliver(spark, f"{root}/in", [[lines[i]] for i in order]),
                                     LandingTables(f"{root}/tables"), f"{root}/ckpt", {"availableNow": True},
                                     [svm.follow_up()])
         run_until_drained(query)
         found.append({r.term: round(r.weight, 9) for r in svm.final_model(spark).as_rows().collect()})
-    assert found[0] == found[1] and len(found[0]) > 2
+    assert found[0] == found[1] == found[2] and len(found[0]) > 2
+
+
+def test_small_intervals_share_a_run_and_a_large_one_has_its_own():
+    assert plan_runs([(1, 4), (2, 5), (3, 2), (4, 50), (5, 1), (6, 9)], 10) == [
+        (1, 2, True), (3, 3, True), (4, 4, False), (5, 6, True)]
