@@ -9,6 +9,7 @@ from mailsift.functions import text as T
 from mailsift.operators import archive as A
 from mailsift.operators import tokens as TK
 from mailsift.operators import vocab as V
+from mailsift.operators.clusters import cluster_tokens
 from mailsift.sources.tables import mail_archive, stop_word_list
 
 
@@ -81,6 +82,15 @@ def labelled_tokens(spark: SparkSession, folder: str, extra: tuple[str, ...] = (
                            T.remove_words(T.tokenize_regex(F.col("message")), english).alias("filtered"))
 
 
+def cluster_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Two clusters of messages by their words alone, next to the labels they were given."""
+    english = stop_word_list(spark, folder, "english")
+    tokens = mail_archive(spark, folder).where(F.col("message").isNotNull()).select(
+        "msg_id", T.clean_label(F.col("class")).alias("string_label"),
+        T.remove_words(T.tokenize_regex(F.col("message")), english).alias("filtered"))
+    return cluster_tokens(tokens, ["msg_id", "string_label"])
+
+
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned labels numbered by falling frequency over eligible rows."""
     return V.index_labels(A.labelled_messages(mail_archive(spark, folder)))

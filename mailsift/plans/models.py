@@ -12,6 +12,7 @@ import hashlib
 from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,6 +195,56 @@ def compare_models_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_models(ModelInputs(spark, folder, by=("feed",)))
 
 
+def _spam_or_ham(spark: SparkSession, folder: str) -> DataFrame:
+    return (A.with_split(A.labelled_messages(mail_archive(spark, folder)))
+            .where(F.col("string_label").isin(*SPAM_HAM)).select("msg_id", "message", "string_label", "split"))
+
+
+def _has_both_classes(rows: DataFrame) -> bool:
+    return rows.agg(F.count_distinct("string_label")).first()[0] == len(SPAM_HAM)
+
+
+def model_confusion_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion matrix of the forest, the linear SVM and naive Bayes on the same spam and ham test rows.
+
+    Zero counts are included.  Without spam or without ham to learn from there are no rows.
+    """
+    rows = _spam_or_ham(spark, folder)
+    if not _has_both_classes(rows.where("split = 'train'")):
+        return spark.createDataFrame([], "model string, label string, prediction string, count bigint")
+    inputs = HoldoutRows(rows, stop_word_list(spark, folder, "english"))
+    predictions = {
+        "rf": ML.predicted_class(inputs.fit(ML.forest_classifier()), inputs.test, ["string_label"]),
+        "svm": ML.predicted_class(inputs.fit(ML.linear_svm(), labels=SPAM_HAM), inputs.test, ["string_label"]),
+        "nb": inputs.bayes_predictions(),
+    }
+    cells = reduce(DataFrame.unionByName, [
+        found.groupBy(F.lit(name).alias("model"), F.col("string_label").alias("label"), "prediction").count()
+        for name, found in predictions.items()])
+    grid = spark.createDataFrame([(m, a, b, 0) for m in predictions for a in SPAM_HAM for b in SPAM_HAM],
+                                 "model string, label string, prediction string, count bigint")
+    return cells.unionByName(grid).groupBy("model", "label", "prediction").agg(F.sum("count").alias("count"))
+
+
+def train_save_svm(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Fit a linear SVM on all spam and ham, save it with its vocabulary, reload it and score the archive.
+
+    ``margin`` above 0 means spam.  Without spam or without ham to learn from there are no rows.
+    """
+    path = path or f"{new_run_dir(spark, 'train_save_svm')}/svm"
+    rows = _spam_or_ham(spark, folder).withColumn("split", F.lit("train"))
+    if not _has_both_classes(rows):
+        return spark.createDataFrame([], "msg_id bigint, string_label string, margin double, prediction string")
+    inputs = HoldoutRows(rows, stop_word_list(spark, folder, "english"))
+    ML.save(inputs.fit(ML.linear_svm(), labels=SPAM_HAM), path)
+    archive = A.drop_empty_messages(mail_archive(spark, folder)).select(
+        "msg_id", "message", T.clean_label(F.col("class")).alias("string_label"))
+    scored = PipelineModel.load(path).transform(archive)
+    return scored.select("msg_id", "string_label",
+                         vector_to_array("rawPrediction")[SPAM_HAM.index("spam")].alias("margin"),
+                         F.col("predicted_label").alias("prediction"))
+
+
 def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     return A.labelled_messages(mail_archive(spark, folder)).select("msg_id", "message", "string_label")
 

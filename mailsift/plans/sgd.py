@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.config import new_run_dir
+from mailsift.operators import metrics as M
 from mailsift.operators import sgd as S
 from mailsift.operators.vocab import term_counts
 from mailsift.plans.archive import labelled_tokens
@@ -53,3 +55,17 @@ def sgd_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     rows, counts = _rows(spark, folder, "test")
     scored = S.predict(rows, counts, model, KEY)
     return rows.join(scored, KEY).select(KEY, "string_label", "margin", "prediction")
+
+
+def spam_roc_curve(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Spam caught and ham wrongly flagged at every threshold of the model's margin on the test rows.
+
+    Also writes ``summary`` under ``out_dir`` (a fresh run folder by default):
+    the areas under the curve and the correlation of labels and predictions.
+    """
+    out = out_dir or new_run_dir(spark, "spam_roc_curve")
+    scored = sgd_holdout_scores(spark, folder).checkpoint(eager=True)
+    curve = M.threshold_curve(scored)
+    M.curve_areas(curve).crossJoin(M.matthews_correlation(scored)).write.mode("overwrite").parquet(f"{out}/summary")
+    return curve.select("threshold", "true_positives", "false_positives", "true_positive_rate",
+                        "false_positive_rate", "precision")

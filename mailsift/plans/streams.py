@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.config import new_run_dir
-from mailsift.sources.tables import stop_word_list, table_path
+from mailsift.sources.tables import mail_archive, stop_word_list, table_path
 from mailsift.streaming import decode as SD
 from mailsift.streaming import jobs as SJ
 from mailsift.streaming import reports as SR
+from mailsift.streaming.daily_bayes import DailyBayes
 from mailsift.streaming.online_svm import OnlineSvm
 from mailsift.streaming.source import line_files
 
@@ -89,6 +90,15 @@ def stream_incremental_svm(spark: SparkSession, folder: str) -> DataFrame:
     return svm.final_model(spark).as_rows()
 
 
+def stream_bayes_daily_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and misses per day of a naive Bayes model that learns each day after scoring it."""
+    model = DailyBayes(f"{new_run_dir(spark, 'stream_bayes_daily_update')}/model",
+                       stop_word_list(spark, folder, "english"))
+    model.learn_archive(mail_archive(spark, folder))
+    run_decode(spark, folder, "stream_bayes_daily_update", [model.follow_up()])
+    return model.report(spark)
+
+
 def micro_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, bad lines, accepted and rejected records per 2-second interval."""
     run = new_run_dir(spark, "micro_batch_summary")
