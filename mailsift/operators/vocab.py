@@ -18,6 +18,8 @@ VOCAB_SIZE = 1 << 18
 # Buckets for the first phase of the vocabulary's top-k; the last phase
 # merges at most this many times the vocabulary size.
 MAX_VOCAB_BUCKETS = 64
+# Terms that a sketch of frequent terms keeps track of.
+TRACKED_TERMS = 1 << 16
 
 
 def term_counts(tokens: DataFrame, key: str, tokens_col: str = "filtered") -> DataFrame:
@@ -126,15 +128,15 @@ def top_terms_by_class(tokens: DataFrame, k: int = 20, tokens_col: str = "filter
 
 
 def approx_top_terms(tokens: DataFrame, k: int = 100, tokens_col: str = "filtered") -> DataFrame:
-    """The ``k`` most frequent terms with their counts.
+    """About the ``k`` most frequent terms with their estimated counts.
 
-    One scan; counts combine map-side per partition, so the shuffle carries
-    one row per distinct term per partition.  The counts are exact, which
-    is within any stated error bound.
+    One scan: each partition ships a sketch of at most ``TRACKED_TERMS``
+    terms.  Its counts are off by less than 5 in ``TRACKED_TERMS`` of all
+    tokens, far below a thousandth.
     """
-    counts = (explode_terms(tokens, [], F.col(tokens_col))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("count")))
-    return counts.orderBy(F.desc("count"), F.asc("term")).limit(k)
+    top = F.expr(f"approx_top_k(term, {int(k)}, {TRACKED_TERMS})")
+    return (explode_terms(tokens, [], F.col(tokens_col)).agg(top.alias("top"))
+            .select(F.inline("top").alias("term", "count")))
 
 
 def approx_distinct_terms(tokens: DataFrame, relative_sd: float = 0.01,

@@ -143,8 +143,10 @@ def evaluate_models(inputs: HoldoutRows) -> DataFrame:
                           "row", "precision", "recall", "f1", "support", "status")
 
     def report(name: str, preds: DataFrame) -> DataFrame:
-        pairs = preds.select(*by, "string_label", "prediction")
-        stats = M.class_stats(M.confusion_matrix(pairs, by=by), by=by)
+        # Every score reads the counts several times, so they are stored rather than predicted anew.
+        pairs = (preds.groupBy(*by, "string_label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
+                 .checkpoint(eager=True))
+        stats = M.class_stats(M.confusion_matrix(pairs, by=by, weight="rows").checkpoint(eager=True), by=by)
         table = M.report_table(stats.drop("correct"), M.report_summary(stats, by=by), by=by)
         return table.select(F.lit(name).alias("model"), "*", F.lit("ok").alias("status"))
 

@@ -112,6 +112,7 @@ def land_messages_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "land_messages_upsert")
     query = SJ.start_delivery_stream(_lines(spark, folder), f"{run}/messages", f"{run}/checkpoint", DRAIN)
     SD.run_until_drained(query)
+    SJ.compact_messages_table(spark, f"{run}/messages")
     return SJ.read_messages_table(spark, f"{run}/messages")
 
 
@@ -146,11 +147,20 @@ def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
                        "line_id bigint, pos int, batch_start timestamp, prediction string, probability double")
 
 
-def stream_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch: featurize, split, train three classifiers and report them."""
-    english = stop_word_list(spark, folder, "english")
-    tables = run_decode(spark, folder, "stream_train_evaluate", [SJ.train_evaluate_step(english)])
+def stream_train_evaluate(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
+    """Per micro-batch: featurize, split, train three classifiers and report them.
+
+    ``lines`` is the stream to learn from; by default each file of the line
+    table is a micro-batch.
+    """
     from mailsift.plans.models import REPORT_SCHEMA
+
+    run = new_run_dir(spark, "stream_train_evaluate")
+    tables = SD.LandingTables(f"{run}/tables")
+    if lines is None:
+        lines = line_files(spark, table_path(folder, "mail_lines") + "*", max_files_per_trigger=1)
+    step = SJ.train_evaluate_step(stop_word_list(spark, folder, "english"))
+    SD.run_until_drained(SD.start_decode_stream(lines, tables, f"{run}/checkpoint", DRAIN, [step]))
     return read_epochs(spark, f"{tables.root}/model_reports", REPORT_SCHEMA, keep_epoch=True)
 
 

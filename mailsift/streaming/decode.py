@@ -69,7 +69,8 @@ class DecodeBatch:
         lines = lines.persist()
         try:
             records = decode_messages(lines, self.batch_seconds).persist()
-            write_epoch(records, self.tables.records, epoch, ("batch_start",))
+            # One file per interval, or several for a large one, however many tasks decoded it.
+            write_epoch(records.hint("rebalance", "batch_start"), self.tables.records, epoch, ("batch_start",))
             write_epoch(reject_reasons(lines), self.tables.rejects, epoch)
             for step in self.after:
                 step(spark, self.tables, epoch, records)

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailsift.operators import bayes as B
 from mailsift.operators import vocab as V
@@ -122,3 +123,15 @@ def test_grouped_metrics_use_each_groups_own_classes(spark):
                    ("b", "ham"): (1.0, 0.5, 2), ("b", "junk"): (0.0, 0.0, 0)}
     summary = {r.feed: (r.accuracy, r.support) for r in M.report_summary(stats, by=["feed"]).collect()}
     assert summary == {"a": (2 / 3, 3), "b": (0.5, 2)}
+
+
+def test_frequent_terms_are_estimated_closely(spark):
+    # Made-up terms: t0 is the most frequent, then t1 and so on, after 200,000 terms that occur once.
+    rare = spark.range(200_000).select(F.array(F.concat(F.lit("r"), "id")).alias("filtered"))
+    common = spark.range(300).select(F.array_repeat(F.concat(F.lit("t"), "id"), (1000 - 2 * F.col("id")).cast("int")))
+    found = {r.term: r["count"] for r in V.approx_top_terms(rare.unionAll(common)).collect()}
+    total = 200_000 + sum(1000 - 2 * i for i in range(300))
+    assert len(found) == 100
+    assert all(abs(n - (1000 - 2 * int(t[1:]))) <= 0.001 * total for t, n in found.items())
+    assert V.approx_top_terms(rare.limit(3)).count() == 3
+    assert V.approx_top_terms(rare.limit(0)).count() == 0

@@ -7,6 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from mailsift.functions.porter import stem
@@ -14,6 +15,7 @@ from mailsift.plans import streams
 from mailsift.sources.tables import MAIL_LINES_SCHEMA, table_path
 from mailsift.streaming.decode import LandingTables, run_until_drained, start_decode_stream
 from mailsift.streaming.dedupe import first_deliveries
+from mailsift.streaming.jobs import DeliveryBatch, compact_messages_table, read_messages_table
 from mailsift.streaming.online_svm import OnlineSvm, plan_runs
 from mailsift.streaming.source import line_files
 
@@ -235,3 +237,41 @@ def test_late_interval_redoes_later_model_versions(spark, scratch):
 def test_small_intervals_share_a_run_and_a_large_one_has_its_own():
     assert plan_runs([(1, 4), (2, 5), (3, 2), (4, 50), (5, 1), (6, 9)], 10) == [
         (1, 2, True), (3, 3, True), (4, 4, False), (5, 6, True)]
+
+
+def test_compacted_messages_take_later_deliveries(spark, scratch):
+    def batch(epoch, *rows):
+        lines = [(i, "feed-a", None, START + dt.timedelta(minutes=m), VALUE) for i, m in rows]
+        DeliveryBatch(scratch)(spark.createDataFrame(lines, MAIL_LINES_SCHEMA), epoch)
+
+    def stored():
+        return {r.line_id: (r.deliveries, (r.last_arrived_at - r.first_arrived_at).seconds // 60)
+                for r in read_messages_table(spark, scratch).collect()}
+
+    compact_messages_table(spark, scratch)
+    assert stored() == {}
+    batch(0, (1, 0), (2, 0), (1, 3))
+    batch(1, (2, 9))
+    want = {1: (2, 3), 2: (2, 9)}
+    assert stored() == want
+    compact_messages_table(spark, scratch)
+    compact_messages_table(spark, scratch)
+    batch(1, (2, 9))  # a micro-batch that runs again
+    assert stored() == want
+    batch(2, (1, 5), (3, 7))
+    assert stored() == want | {1: (3, 5), 3: (1, 0)}
+    compact_messages_table(spark, scratch)
+    assert stored() == want | {1: (3, 5), 3: (1, 0)}
+
+
+def test_an_interval_lands_in_one_file(spark, small):
+    files = streams.stream_decode_messages(spark, small).select("batch_start", F.input_file_name().alias("file"))
+    assert files.groupBy("batch_start").agg(F.count_distinct("file").alias("n")).where("n > 1").isEmpty()
+
+
+def test_models_are_trained_on_each_file(spark, tiny, scratch):
+    spark.read.parquet(table_path(tiny, "mail_lines")).repartition(2).write.parquet(table_path(scratch, "mail_lines"))
+    spark.read.parquet(table_path(tiny, "stop_words")).write.parquet(table_path(scratch, "stop_words"))
+    reports = streams.stream_train_evaluate(spark, scratch).select("epoch", "model").distinct().collect()
+    assert sorted(map(tuple, reports)) == [
+        (e, m) for e in (0, 1) for m in ("linear_svm", "naive_bayes", "random_forest")]
