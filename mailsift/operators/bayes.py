@@ -113,7 +113,8 @@ def weight_table(model: NaiveBayesModel) -> DataFrame:
             .select("term", F.array(*weights, F.lit(1.0)).alias("weights")))
 
 
-def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_col: str = "filtered") -> DataFrame:
+def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_col: str = "filtered",
+          weights: DataFrame | None = None) -> DataFrame:
     """Predict the top class of each row of ``rows`` with its probability.
 
     Each token is looked up in the per-term weight table (broadcast when
@@ -123,11 +124,12 @@ def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_c
     shuffle.  Rows without vocabulary terms score their priors.  Ties go
     to the class with the lower label index.  Returns the columns of
     ``rows`` other than ``tokens_col`` (``key`` must identify a row) plus
-    ``prediction``, ``prediction_label`` and ``probability``.
+    ``prediction``, ``prediction_label`` and ``probability``.  ``weights`` is
+    the model's :func:`weight_table` if it is stored already.
     """
     a = model.smoothing
     k = len(model.class_rows)
-    weights = weight_table(model)
+    weights = weight_table(model) if weights is None else weights
     if model.vocab_size * (k + 1) * 8 + model.vocab_size * 64 <= BROADCAST_BYTES:
         weights = F.broadcast(weights)
     carry = [c for c in rows.columns if c != tokens_col]

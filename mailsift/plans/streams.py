@@ -126,7 +126,7 @@ def bayes_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     B.save_model(BayesHoldout(spark, folder).model, f"{run}/model")
     tables = SD.LandingTables(f"{run}/tables")
     query = SD.start_decode_stream(_lines(spark, folder), tables, f"{run}/checkpoint", DRAIN,
-                                   [SJ.bayes_score_step(f"{run}/model", english)])
+                                   [SJ.bayes_score_step(spark, f"{run}/model", english)])
     SD.run_until_drained(query)
     return read_epochs(spark, f"{tables.root}/bayes_scores",
                        "line_id bigint, pos int, batch_start timestamp, prediction string, probability double")

@@ -5,11 +5,16 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 import brute
+from mailsift.functions import text as T
+from mailsift.operators import bayes as B
 from mailsift.operators import metrics as M
+from mailsift.operators import models as ML
 from mailsift.plans import archive, models, sgd, streams, tuning
+from mailsift.plans.bayes import BayesHoldout
 from mailsift.sources.tables import MAIL_ARCHIVE_SCHEMA, STOP_WORDS_SCHEMA, table_path
 
 
@@ -168,3 +173,26 @@ def test_spam_curve_ends_with_every_row_flagged(spark, tiny, scratch):
     summary = spark.read.parquet(f"{scratch}/summary").first()
     assert 0 <= summary.auc <= 1 and -1 <= summary.mcc <= 1 and 0 <= summary.average_precision <= 1
     assert curve.where(F.col("precision").isNull()).isEmpty()
+
+
+def _stream_messages(spark, folder):
+    """Decoded stream records with a message, under an id of their own, as an archive would hold them."""
+    return (streams.stream_decode_messages(spark, folder).where("message != ''")
+            .select(F.concat_ws(":", "line_id", "pos").alias("rid"), "message",
+                    T.clean_label(F.col("class")).alias("string_label")))
+
+
+def _by_id(rows):
+    return {r.rid: (r.prediction, round(r.probability, 9)) for r in rows.collect()}
+
+
+def test_stream_scores_equal_batch_scores(spark, tiny):
+    rows = _stream_messages(spark, tiny).cache()
+    rid = F.concat_ws(":", "line_id", "pos").alias("rid")
+    tokens = rows.select("rid", T.remove_words(T.tokenize_regex(F.col("message")), _english(tiny)).alias("filtered"))
+    want = _by_id(B.score(BayesHoldout(spark, tiny).model, tokens, "rid"))
+    assert _by_id(streams.bayes_score_stream(spark, tiny).select(rid, "prediction", "probability")) == want
+
+    found = _by_id(streams.stream_score_saved_model(spark, tiny).select(rid, "prediction", "probability"))
+    saved = PipelineModel.load(models.default_model_path(spark, tiny))
+    assert found == _by_id(ML.predicted_class(saved, rows, ["rid"])) and len(found) == len(want) > 0
