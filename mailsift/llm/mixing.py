@@ -1,11 +1,12 @@
 """Mix a corpus to target shares of tokens by source, language and topic.
 
 Tokens are counted per cell, one cell for each source, language and topic
-that occur together.  Iterative proportional fitting then scales the cells'
-weights to each list of target shares in turn until all are met.  A cell's
-weight over its tokens is its rate; the highest rate keeps every document,
-and any other cell keeps each document with the chance that its rate has of
-the highest.  All steps are DataFrame operations.
+that occur together.  A stated share of all tokens is to stay.  Iterative
+proportional fitting scales what each cell keeps to each list of target shares
+in turn until all are met, and no cell keeps more than it has: a group too
+small for its target stays whole, and the others make up for it.  So rare
+groups don't change how much of the corpus stays.  All steps are DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ from mailsift.config import new_run_dir
 MARGINS = ("source", "lang", "topic")
 # Targets are the corpus's own shares to this power: below 1, large groups shrink and small ones grow.
 FLATTENING = 0.9
+# The share of the corpus's tokens that stays in the flattened mix.
+KEPT_SHARE = 0.6
 MAX_ROUNDS = 50
 TOLERANCE = 0.001
 
+# Characters of scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+LONGEST_WORD = 16
+
 TOPIC_PATTERNS = {
     "legal": r"[Ll]icen[cs]e|[Cc]opyright|All rights reserved",
     "contact": r"[\w.]@\w+\.\w|https?://",
@@ -36,9 +43,18 @@ def topic_of(text: Column) -> Column:
 
 
 def token_estimate(text: Column) -> Column:
-    """Blank-separated words of a text, at least 1; null counts as empty."""
+    """Words of a text, at least 1; null counts as empty.
+
+    Each character of a script without blanks is a word, and other text has
+    at least one in ``LONGEST_WORD`` characters.
+    """
     text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    solid = text
+    for blank in " \n\t":
+        solid = F.replace(solid, F.lit(blank), F.lit(""))
+    unspaced = F.when(F.octet_length(text) > F.length(text), F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", ""))).otherwise(0)
+    spaced = F.greatest(F.length(text) - F.length(solid) + 1, F.ceil((F.length(text) - unspaced) / LONGEST_WORD))
+    return (unspaced + spaced).cast("int")
 
 
 def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -> DataFrame:
@@ -48,58 +64,98 @@ def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -
     return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("raw") / F.col("all")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], max_rounds: int = MAX_ROUNDS,
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def reachable_targets(cells: DataFrame, margins: list[str], share: float | None) -> tuple[DataFrame, float]:
+    """Turn the target shares in ``cells`` into tokens to keep; also returns their total.
+
+    The total is ``share`` of all tokens, or without it the most at which every target
+    can be met.  A value with fewer tokens than its target keeps all, and
+    the rest of its target goes to the others in proportion to theirs.
+    """
+    values = [cells.groupBy(margin).agg(F.sum("tokens").alias("size"), F.first(f"{margin}_target").alias("target"))
+              .select(F.lit(margin).alias("margin"), "size", "target") for margin in margins]
+    sizes = values[0]
+    for more in values[1:]:
+        sizes = sizes.unionByName(more)
+    wanted = F.col("target") > 0
+    sums = sizes.groupBy("margin").agg(
+        F.sum("size").alias("all"), F.sum("target").alias("targets"), F.sum(F.when(wanted, F.col("size"))).alias("usable"),
+        F.min(F.when(wanted, F.col("size") / F.col("target"))).alias("least")).collect()
+    if not sums or any(row["usable"] is None for row in sums):
+        scales, total = dict.fromkeys(margins, 0.0), 0.0
+    else:
+        total = float(min(min(row["usable"], row["least"] * row["targets"] if share is None else share * row["all"])
+                          for row in sums))
+        scales = {row["margin"]: total / row["targets"] for row in sums}
+    growing = total > 0
+    while growing:
+        scale = F.create_map(*[F.lit(x) for pair in scales.items() for x in pair])[F.col("margin")]
+        full = F.col("size") <= F.col("target") * scale
+        left = sizes.groupBy("margin").agg(F.sum(F.when(full, F.col("size")).otherwise(0)).alias("full"),
+                                           F.sum(F.when(full, 0.0).otherwise(F.col("target"))).alias("open")).collect()
+        higher = {row["margin"]: (total - row["full"]) / row["open"] for row in left if row["open"] > 0}
+        growing = any(value > scales[margin] * (1 + 1e-9) for margin, value in higher.items())
+        scales |= {margin: max(value, scales[margin]) for margin, value in higher.items()}
+    for margin in margins:
+        size = F.sum("tokens").over(Window.partitionBy(margin))
+        cells = cells.withColumn(f"{margin}_target", F.least(size, F.col(f"{margin}_target") * scales[margin]))
+    return cells, total
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float | None = None, max_rounds: int = MAX_ROUNDS,
          tolerance: float = TOLERANCE) -> DataFrame:
-    """Scale ``tokens`` per cell to every margin's target shares; adds ``weight``, summing to 1.
+    """How many ``tokens`` of each cell stay so that every margin has its target shares; adds ``kept``.
 
     ``targets`` has ``(margin, target)`` for each margin; a value without a
-    target gets none of the weight.  It stops when every margin is within
-    ``tolerance`` of its targets, or after ``max_rounds`` where targets contradict
-    each other.
+    target keeps nothing.  It stops when every margin is within ``tolerance`` of
+    its targets, or after ``max_rounds`` where targets contradict each other.
     """
-    spark = cells.sparkSession
-    run = new_run_dir(spark, "mixing")
+    run = new_run_dir(cells.sparkSession, "mixing")
     for margin, target in targets.items():
         wanted = target.select(F.col(margin).alias("value"), F.col("target").cast("double").alias(f"{margin}_target"))
         cells = (cells.join(wanted, cells[margin].eqNullSafe(wanted["value"]), "left").drop("value")
                  .fillna(0.0, [f"{margin}_target"]))
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    cells, total = reachable_targets(_stored(cells, f"{run}/targets"), list(targets), share)
+    cells = cells.withColumn("kept", F.col("tokens").cast("double"))
     for step in range(max_rounds):
         for margin in targets:
-            held = F.sum("weight").over(Window.partitionBy(margin))
-            cells = cells.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"{margin}_target") / held)
+            held = F.sum("kept").over(Window.partitionBy(margin))
+            cells = cells.withColumn("kept", F.when(held > 0, F.least("tokens", F.col("kept") * F.col(f"{margin}_target") / held))
                                      .otherwise(0.0))
-        cells.write.parquet(f"{run}/{step}")
-        cells = spark.read.schema(cells.schema).parquet(f"{run}/{step}")
-        off = [cells.groupBy(margin).agg(F.abs(F.sum("weight") - F.first(f"{margin}_target")).alias("off"))
+        cells = _stored(cells, f"{run}/{step}")
+        off = [cells.groupBy(margin).agg(F.abs(F.sum("kept") - F.first(f"{margin}_target")).alias("off"))
                .agg(F.max("off").alias("off")) for margin in targets]
         worst = off[0]
         for more in off[1:]:
             worst = worst.unionByName(more)
-        if (worst.agg(F.max("off")).first()[0] or 0) <= tolerance:
+        if (worst.agg(F.max("off")).first()[0] or 0) <= tolerance * total:
             break
     return cells
 
 
 def sampling_rates(docs: DataFrame, margins: dict[str, Column], tokens: Column,
-                   targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                   targets: dict[str, DataFrame] | None = None, share: float | None = None) -> DataFrame:
     """The chance of staying, ``probability``, for every combination of ``margins`` in ``docs``."""
     cells = docs.select(*[column.alias(name) for name, column in margins.items()], tokens.alias("tokens"))
-    cells = cells.groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
-    path = f"{new_run_dir(docs.sparkSession, 'mixing')}/cells"
-    cells.write.parquet(path)
-    cells = docs.sparkSession.read.schema(cells.schema).parquet(path)
-    fitted = rake(cells, targets or {margin: flattened_shares(cells, margin) for margin in margins})
-    rated = fitted.select(*margins, (F.col("weight") / F.col("tokens")).alias("rate"))
-    top = rated.agg(F.max("rate").alias("top"))
-    return rated.crossJoin(F.broadcast(top)).select(
-        *margins, F.when(F.col("top") > 0, F.col("rate") / F.col("top")).otherwise(0.0).alias("probability"))
-
-
-def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 11) -> DataFrame:
+    cells = _stored(cells.groupBy(*margins).agg(F.sum("tokens").alias("tokens")),
+                    f"{new_run_dir(docs.sparkSession, 'mixing')}/cells")
+    if not targets:
+        targets = {margin: flattened_shares(cells, margin) for margin in margins}
+        share = KEPT_SHARE if share is None else share
+    return rake(cells, targets, share).select(*margins, (F.col("kept") / F.col("tokens")).alias("probability"))
+
+
+def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 11,
+                  share: float | None = None) -> DataFrame:
     """Every row of ``docs`` with ``mix``: its ``topic``, ``tokens``, ``probability`` and whether it is ``sampled``.
 
-    Without ``targets`` the corpus's own shares are flattened.  Null sources
+    About ``share`` of all tokens are sampled.  Without ``targets`` the corpus's
+    own shares are flattened, and ``share`` is ``KEPT_SHARE`` if not given; with
+    them, it is then the most at which all targets can be met.  Null sources
     and languages are values of their own; a null text has one token.  The
     draw is a hash of ``doc_id``, so repeated rows and repeated runs get the
     same answer.  An empty table stays empty.  All columns of ``docs`` stay
@@ -107,7 +163,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     """
     margins = {"source": F.col("source"), "lang": F.col("lang"),
                "topic": topic_of(F.coalesce("text", F.lit("")))}
-    rates = sampling_rates(docs, margins, token_estimate(F.col("text")), targets)
+    rates = sampling_rates(docs, margins, token_estimate(F.col("text")), targets, share)
     rates = rates.select(F.struct(*margins).alias("cell"), F.col("probability").alias("chance"))
     marked = docs.withColumn("mix", F.struct(*[column.alias(name) for name, column in margins.items()]))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))

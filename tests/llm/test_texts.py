@@ -16,7 +16,7 @@ from mailsift.llm import chat_format as C
 from mailsift.llm import id_store, warc
 from mailsift.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents, read_ranks
 from mailsift.llm.html_text import extract_pages, main_text
-from mailsift.llm.mixing import mix_documents
+from mailsift.llm.mixing import KEPT_SHARE, mix_documents, token_estimate
 from mailsift.llm.toxicity import fit_toxicity, load_model, save_model, score_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -146,3 +146,20 @@ def test_mixing_meets_targets(spark):
     assert abs(kept.where("source is null").agg(F.sum("mix.tokens")).first()[0] / total - 0.5) < 0.03
     assert abs(kept.where("lang = 'fr'").agg(F.sum("mix.tokens")).first()[0] / total - 0.4) < 0.03
     assert mix_documents(docs.limit(0)).count() == 0
+
+
+def test_rare_groups_do_not_shrink_the_mix(spark):
+    # Made-up documents: twenty large sources, and one short text of a source and language of its own.
+    rows = [(i, "word " * 50, f"s{i % 20}", "en" if i % 4 else "fr") for i in range(20_000)]
+    docs = spark.createDataFrame([*rows, (-1, "only three words", "rare", "xx")], "doc_id long, text string, source string, lang string")
+    mixed = mix_documents(docs)
+    kept, total = mixed.agg(F.sum(F.when(F.col("mix.sampled"), F.col("mix.tokens"))), F.sum("mix.tokens")).first()
+    assert abs(kept / total - KEPT_SHARE) < 0.02
+    assert mixed.where("source = 'rare'").first()["mix"]["probability"] > 0.99
+    assert mix_documents(docs, share=1.0).where("not mix.sampled").count() == 0
+
+
+def test_tokens_of_texts_without_blanks(spark):
+    texts = [(0, None), (1, "a few words"), (2, "one\nper\nline"), (3, "\u65e5\u672c\u8a9e" * 100), (4, "y" * 3200), (5, "\u00e9t\u00e9 \u00e0 Paris")]
+    got = spark.createDataFrame(texts, "id int, text string").select("id", token_estimate(F.col("text"))).collect()
+    assert dict(map(tuple, got)) == {0: 1, 1: 3, 2: 3, 3: 301, 4: 200, 5: 3}
