@@ -4,9 +4,9 @@ The standard library's parser turns a page into lines, one per block element,
 each with its text and the number of tags in it.  Their text-to-tag ratios are
 smoothed with a Gaussian, and lines above one standard deviation form the
 content clusters.  The article element that holds most of the clusters' text
-is the content region, then ``main``; without either, the region reaches from
-the first cluster line to the last, with headings right before it.  All lines of
-the region count, whatever their ratio, except those in page furniture.
+is the content region, then ``main``; without either, it is the innermost
+element that holds all clusters and all other lines of prose.  All lines of the
+region count, whatever their ratio, except those in page furniture.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead
 tr ul""".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 FURNITURE = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object script
@@ -36,34 +35,35 @@ FURNITURE_NAMES = re.compile(
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
+# A line with so many characters a tag is prose, even where longer lines raise the bar for clusters.
+PROSE_RATIO = 25
 
 PAGE_SCHEMA = "page_id long, url string, text string, n_chars long"
 
 
 class PageLines(HTMLParser):
-    """Collects lines as ``(text, tags, regions, heading)``; regions are the articles and mains around a line."""
+    """Collects lines as ``(text, tags, around)``; around are the block elements that hold a line, outermost first."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple, bool]] = []
+        self.lines: list[tuple[str, int, tuple]] = []
         self.open: list[tuple[str, bool]] = []
         self.hidden = 0
-        self.regions: list[tuple[str, int]] = []
+        self.around: list[tuple[str, int]] = []
+        self.regions = 0
         self.count = self.tags = 0
         self.parts: list[str] = []
-        self.heading = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(1, self.tags), tuple(self.regions), self.heading))
-        self.parts, self.tags, self.heading = [], 0, False
+            self.lines.append((text, max(1, self.tags), tuple(self.around)))
+        self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            self.heading = tag in HEADINGS
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         if tag in VOID or tag == "p":
@@ -71,9 +71,10 @@ class PageLines(HTMLParser):
         furniture = self._is_furniture(tag, attrs)
         self.open.append((tag, furniture))
         self.hidden += furniture
-        if tag in ("article", "main"):
+        self.regions += tag in ("article", "main")
+        if tag in BLOCKS:
             self.count += 1
-            self.regions.append((tag, self.count))
+            self.around.append((tag, self.count))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -83,8 +84,9 @@ class PageLines(HTMLParser):
             while True:
                 name, furniture = self.open.pop()
                 self.hidden -= furniture
-                if name in ("article", "main"):
-                    self.regions.pop()
+                self.regions -= name in ("article", "main")
+                if name in BLOCKS:
+                    self.around.pop()
                 if name == tag:
                     break
 
@@ -113,21 +115,20 @@ def main_text(html: str | None) -> str:
     lines = reader.lines
     if not lines:
         return ""
-    ratios = np.convolve(np.pad([len(text) / tags for text, tags, _, _ in lines], 2, mode="edge"), SMOOTHING, "valid")
-    content = ratios >= min(ratios.std(), ratios.max())
+    ratios = np.array([len(text) / tags for text, tags, _ in lines])
+    smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, "valid")
+    content = smooth >= min(smooth.std(), smooth.max())
     mass: dict[tuple[str, int], int] = {}
-    for (text, _, regions, _), inside in zip(lines, content, strict=True):
-        for region in regions:
-            mass[region] = mass.get(region, 0) + len(text) * (1 if inside else 0)
+    for (text, _, around), inside in zip(lines, content, strict=True):
+        for element in around:
+            mass[element] = mass.get(element, 0) + len(text) * (1 if inside else 0)
     for kind in ("article", "main"):
         own = {region: size for region, size in mass.items() if region[0] == kind}
         if own:
             best = min(own, key=lambda region: (-own[region], region[1]))
-            return "\n".join(text for text, _, regions, _ in lines if best in regions)
-    first, last = np.flatnonzero(content)[[0, -1]]
-    while first and lines[first - 1][3]:
-        first -= 1
-    return "\n".join(text for text, _, _, _ in lines[first:last + 1])
+            return "\n".join(text for text, _, around in lines if best in around)
+    shared = set.intersection(*[set(lines[i][2]) for i in np.flatnonzero(content | (ratios >= PROSE_RATIO))])
+    return "\n".join(text for text, _, around in lines if shared.issubset(around))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

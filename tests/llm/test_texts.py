@@ -69,6 +69,14 @@ def test_main_text(before, after):
     assert main_text(PAGE % (before, after)) == "Title\nFirst & bold text, more.\nSecond one with a few more words in it."
 
 
+@pytest.mark.parametrize("sizes", [[200] * 4 + [3000] + [200] * 4, [400, 350, 420, 380, 90, 60, 40]])
+@pytest.mark.parametrize("block", ["<p>%s</p>", "<div><p>%s</p></div>"])
+def test_main_text_keeps_paragraphs_of_any_length(sizes, block):
+    paragraphs = [("word " * size)[:size - 1] + "." for size in sizes]
+    page = "<body><ul class='menu'><li>Home</ul><div>%s</div><footer>me</footer>" % "".join(block % text for text in paragraphs)
+    assert main_text(page) == "\n".join(paragraphs)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "plain")],
                                   "page_id long, url string, html string")
