@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead
 tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that may stand in a page's head; anything else ends it, as </head> can be left out.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 FURNITURE = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object script
 select style svg template textarea title""".split())
-# First words of class, id and role values that name page furniture.
+# Class, id and role values that name page furniture, alone or as their first word.
 FURNITURE_NAMES = re.compile(
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|popup|promo|promoted|recommended|"
-    r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_ ])", re.IGNORECASE)
+    r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|(?P<more>[-_ ]))", re.IGNORECASE)
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
@@ -60,7 +63,15 @@ class PageLines(HTMLParser):
             self.lines.append((text, max(1, self.tags), tuple(self.around)))
         self.parts, self.tags = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_element("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.close_element("head")
+        elif tag not in HEAD_PARTS:
+            self.end_head()
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
@@ -80,6 +91,9 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+        self.close_element(tag)
+
+    def close_element(self, tag: str) -> None:
         if any(name == tag for name, _ in self.open):
             while True:
                 name, furniture = self.open.pop()
@@ -91,6 +105,8 @@ class PageLines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
 
@@ -102,9 +118,16 @@ class PageLines(HTMLParser):
         values = dict(attrs)
         return ("hidden" in values or values.get("aria-hidden") == "true"
                 or "display:none" in (values.get("style") or "").replace(" ", "").lower()
-                or any(FURNITURE_NAMES.match(name) for key in ("class", "id", "role")
+                or any(self._names_furniture(name, key, tag) for key in ("class", "id", "role")
                        for name in (values.get(key) or "").split()))
 
+    def _names_furniture(self, name: str, key: str, tag: str) -> bool:
+        """Ids of headings and in articles are anchors made from their text, and an article's header is its own."""
+        found = FURNITURE_NAMES.match(name)
+        if not found or (key == "id" and (self.regions or tag in HEADINGS)):
+            return False
+        return not self.regions or not (found["more"] or name.lower() == "header")
+
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""

@@ -77,6 +77,22 @@ def test_main_text_keeps_paragraphs_of_any_length(sizes, block):
     assert main_text(page) == "\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><body><p>Some text</p></html>",
+    "<head><title>T</title><script>x()</script><noscript><div>No</div></noscript><p>Some text",
+    "<head><title>T</title>\n Some text", "<head><title>T</title></head><b>Some</b> text"])
+def test_head_without_end_tag(page):
+    assert main_text(page) == "Some text"
+
+
+def test_article_parts_named_like_furniture():
+    body = ("<div class='header'><h1>Rules</h1></div><h2 id='related-work'>Related work</h2><section id='notice-period'>"
+            "Three months.</section><div class='share-price'>Up.</div>%s")
+    want = "Rules\nRelated work\nThree months.\nUp."
+    assert main_text("<article>" + body % "<div class='box share'>Tweet</div></article>") == want
+    assert main_text("<div><h2 id='related-work'>Related work</h2><p>Some text.</div>") == "Related work\nSome text."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "plain")],
                                   "page_id long, url string, html string")
