@@ -2,13 +2,14 @@
 
 The classifier looks at which words, and which word beginnings of three to
 eight letters, a text contains anywhere; beginnings catch inflected forms.
-It keeps the features that mark toxic rows most clearly, and always the
+It keeps every feature that clearly marks toxic texts, and always the
 identity terms: names of groups of people.  Every labelled text that names a
 group also counts with the name swapped for each other name of its kind and
 for a neutral word, and the fit is penalised for the change in score.  So a
 group's name alone says nothing, even if it is frequent in toxic rows.
 
-Only the fit uses a bounded sample of labelled rows.  Scores read whole texts.
+Only the fit uses a bounded sample of labelled texts, in which copies of a text
+count once.  Scores read whole texts.
 """
 
 from __future__ import annotations
@@ -35,9 +36,7 @@ IDENTITY_TERMS = {
 }
 
 MAX_ROWS = 20_000
-MAX_CANDIDATES = 50_000
-MAX_FEATURES = 512
-# A feature must be in this many toxic rows, and its share there must exceed its share in clean rows by so many standard errors.
+# A feature must be in this many toxic texts, and its share there must exceed its share in clean ones by so many standard errors.
 LEAST_ROWS, LEAST_ERRORS = 3, 4.0
 THRESHOLD = 0.3
 SWAP_PENALTY, WEIGHT_PENALTY = 1.0, 0.0001
@@ -80,25 +79,25 @@ def fit_weights(rows: list[tuple[int, list[int]]], features: list[str],
     weights, and for a neutral word by a's weight; each counts as often as
     rows contain a.
     """
-    x = np.zeros((len(rows), len(features)), np.float32)
-    for i, (_, present) in enumerate(rows):
-        x[i, present] = 1
-    y = np.array([toxic for toxic, _ in rows], np.float32)
+    y = np.array([toxic for toxic, _ in rows], np.float64)
+    row = np.repeat(np.arange(len(rows)), [len(present) for _, present in rows])
+    column = np.fromiter((i for _, present in rows for i in present), np.int64, len(row))
+    share = np.bincount(column, minlength=len(features)) / len(y)
     at = {feature: i for i, feature in enumerate(features)}
     swaps = [(at[a + "$"], at[b + "$"]) for terms in IDENTITY_TERMS.values() for a in terms for b in terms if a != b]
     a, b = np.array(swaps).T
-    named = x.mean(0)[a]
+    named = share[a]
     alone = np.array(sorted(set(a)))
 
     w, bias = np.zeros(len(features)), float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3)))
     first, second = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     for step in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-(x @ w + bias))) - y
-        slope = x.T @ error / len(y) + WEIGHT_PENALTY * w
+        error = 1 / (1 + np.exp(-(np.bincount(row, w[column], len(y)) + bias))) - y
+        slope = np.bincount(column, error[row], len(features)) / len(y) + WEIGHT_PENALTY * w
         change = 2 * SWAP_PENALTY * named * (w[a] - w[b])
         np.add.at(slope, a, change)
         np.add.at(slope, b, -change)
-        slope[alone] += 2 * SWAP_PENALTY * x.mean(0)[alone] * w[alone]
+        slope[alone] += 2 * SWAP_PENALTY * share[alone] * w[alone]
         both = np.append(slope, error.mean())
         first, second = 0.9 * first + 0.1 * both, 0.99 * second + 0.01 * both ** 2
         move = rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -119,16 +118,18 @@ def _features_of(kept: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBat
 
 def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
                  max_rows: int = MAX_ROWS) -> ToxicityModel:
-    """Fit on at most ``max_rows`` rows of ``labelled``, chosen by a hash of their text.
+    """Fit on at most ``max_rows`` distinct texts of ``labelled``, chosen by their hash.
 
-    Rows without a label are left out, and a null text counts as empty.  Without any
+    A text with several labels has the one that most of its rows have.  Rows
+    without a label are left out, and a null text counts as empty.  Without any
     toxic or any clean row there is nothing to learn: the score is then the
-    share of toxic rows, or 0 for an empty table.
+    share of toxic texts, or 0 for an empty table.
     """
     spark = labelled.sparkSession
     path = f"{new_run_dir(spark, 'toxicity')}/sample"
     (labelled.where(F.col(label_column).isNotNull())
      .select(F.col(label_column).cast("int").alias("toxic"), F.coalesce(text_column, F.lit("")).alias("text"))
+     .groupBy("text").agg(F.round(F.avg("toxic")).cast("int").alias("toxic")).select("toxic", "text")
      .orderBy(F.xxhash64("text")).limit(max_rows).repartition(spark.sparkContext.defaultParallelism)
      .write.parquet(path))
     sample = spark.read.schema("toxic int, text string").parquet(path)
@@ -140,7 +141,7 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     kind = "toxic int, features array<string>"
     marked = (sample.where("toxic = 1").mapInArrow(_features_of(None), kind)
               .select(F.explode("features").alias("feature")).groupBy("feature").count()
-              .where(F.col("count") >= LEAST_ROWS).orderBy(F.desc("count"), "feature").limit(MAX_CANDIDATES))
+              .where(F.col("count") >= LEAST_ROWS))
     in_toxic = {row["feature"]: row["count"] for row in marked.collect()}
     in_clean = {row["feature"]: row["count"] for row in
                 sample.where("toxic = 0").mapInArrow(_features_of(frozenset(in_toxic)), kind)
@@ -151,9 +152,9 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
         share = (a + b + 1) / (toxic + clean + 2)
         return (a / toxic - b / clean) / (share * (1 - share) * (1 / toxic + 1 / clean)) ** 0.5
 
-    clearest = sorted((f for f in in_toxic if errors(f) >= LEAST_ERRORS), key=lambda f: (-errors(f), f))
+    clear = sorted(f for f in in_toxic if errors(f) >= LEAST_ERRORS)
     names = [term + "$" for terms in IDENTITY_TERMS.values() for term in terms]
-    features = list(dict.fromkeys(names + clearest))[:MAX_FEATURES]
+    features = list(dict.fromkeys(names + clear))
     at = {feature: i for i, feature in enumerate(features)}
     rows = sample.mapInArrow(_features_of(frozenset(features)), kind).collect()
     return fit_weights([(row["toxic"], [at[f] for f in row["features"]]) for row in rows], features)
@@ -167,14 +168,17 @@ def held_out(doc_id: Column) -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Fit on the documents that ``labels`` marks, without the held-out ones.
 
-    The labelled ids are thinned to twice ``max_rows`` before the join, so the
-    join brings a bounded number of texts.
+    The texts are chosen by their hashes, one document for each, so the join that
+    brings whole texts is bounded however many copies are labelled.
     """
     known = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-             .select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("toxic").alias("label"))
-             .orderBy(F.xxhash64("labelled_id")).limit(2 * max_rows))
-    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").alias("body"))
-    joined = texts.join(F.broadcast(known), F.col("text_id") == F.col("labelled_id"))
+             .select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("toxic").alias("label")))
+    texts = docs.select(F.col("doc_id").alias("text_id"), F.coalesce("text", F.lit("")).alias("body"))
+    hashes = texts.select("text_id", F.xxhash64("body").alias("hash"))
+    chosen = (hashes.join(known, F.col("text_id") == F.col("labelled_id")).groupBy("hash")
+              .agg(F.min("labelled_id").alias("chosen_id"), F.round(F.avg("label")).alias("label"))
+              .orderBy("hash").limit(max_rows))
+    joined = texts.join(F.broadcast(chosen), (F.col("text_id") == F.col("chosen_id")) & (F.xxhash64("body") == F.col("hash")))
     return fit_toxicity(joined, "body", "label", max_rows)
 
 

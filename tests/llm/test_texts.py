@@ -158,6 +158,21 @@ def test_toxicity_ignores_group_names(spark, scratch):
     assert fit_toxicity(frame.limit(0)).score("nasty") < 0.01
 
 
+def test_toxicity_learns_insults_beside_a_text_with_many_copies(spark):
+    # Made-up labelled rows: one long toxic text has 300 copies, and other toxic rows are known by an insult.
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    long = " ".join("".join(rng.choices(letters, k=9)) for _ in range(400))
+    rows = [(long, 1)] * 300
+    for i in range(1200):
+        words = ["word" + rng.choice(letters) for _ in range(20)]
+        if i % 10 == 0:
+            words[3] = rng.choice(["nasty", "rotten"])
+        rows.append((" ".join(words), int(i % 10 == 0)))
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert min(model.score("worda nasty"), model.score("wordb rotten")) > 0.5 > model.score("worda wordb")
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "word " * (i % 9 + 1), "big" if i % 3 else None, "en" if i % 5 else "fr") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").withColumn("cell", F.lit(1))
