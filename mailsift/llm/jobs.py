@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.config import new_run_dir
 from mailsift.llm.byte_bpe import encode_documents, read_ranks
+from mailsift.llm.decontamination import leak_summary
+from mailsift.llm.divergence import source_divergence
 from mailsift.llm.exact_dedup import exact_duplicates
+from mailsift.llm.filter_audit import audit_filters
 from mailsift.llm.html_text import extract_pages
 from mailsift.llm.id_store import read_documents, write_ids
 from mailsift.llm.mixing import mix_documents
@@ -79,3 +82,18 @@ def stored_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         write_ids(corpus_table(spark, folder, "documents"), file.read(), path)
     return read_documents(spark, path)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of the ``benchmark`` items."""
+    return leak_summary(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language in ``documents`` differ in their words."""
+    return source_divergence(corpus_table(spark, folder, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What quality filters would remove from each source of ``documents``, in every order."""
+    return audit_filters(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
