@@ -26,7 +26,7 @@ from mailsift.config import new_run_dir
 LEAST_DOCS, TOP_TERMS = 30, 50
 SCALE, SMOOTHING = 1_000_000_000, 5
 # Counts (terms x sources) in one range of term ids, and different terms that a scan task counts before it hands them on.
-RANGE_CELLS, HELD_TERMS = 1 << 18, 1 << 18
+RANGE_CELLS, HELD_TERMS = 1 << 15, 1 << 18
 
 COUNTS_SCHEMA = "lang string, source string, term string, n long, docs long"
 RESULT_SCHEMA = "lang string, source string, part string, item string, value long"
@@ -158,6 +158,9 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     the language's most.  Null texts, languages and sources count as empty
     strings.  Repeated rows count each; ties go by the bytes of ``item``; a
     language with one source and no leading term has no rows.
+
+    A range of terms has at least as many terms as its language has sources,
+    so it never returns more pairs than it has counts.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "divergence")
@@ -174,7 +177,8 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     groups = (counts.where("term is null").select("lang", "source")
               .join(used.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
               .join(sizes, "lang", "left").na.fill(0)
-              .withColumn("ranges", F.ceil(F.col("terms") * F.count("*").over(Window.partitionBy("lang")) / range_cells)))
+              .withColumn("sources", F.count("*").over(Window.partitionBy("lang")))
+              .withColumn("ranges", F.ceil(F.col("terms") * F.col("sources") / F.greatest(F.lit(range_cells), F.col("sources") ** 2))))
     smoothed = SMOOTHING * F.col("terms")
     heads = groups.select("lang", "source", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("n"),
                           (F.col("n") + smoothed).alias("total"), (F.col("lang_n") + smoothed).alias("lang_total"),
