@@ -8,10 +8,11 @@ last one, at both levels, as a JSON object reader that overwrites repeated
 keys would.
 
 Parsing uses ``from_json`` into ``map<string, map<string, string>>``: it keeps
-entry order and repeated keys, renders numbers and booleans as their JSON
-text, and yields null for a line that is not such an object (bad JSON, cut
-off, empty, an array or scalar, or an envelope value that is not an object
-or null).  The parser stops after the first value, so the line is read as an
+entry order and repeated keys, and yields null for a line that is not such an
+object (bad JSON, cut off, empty, an array or scalar, or an envelope value that
+is not an object or null).  It would write numbers anew (``1.50`` as ``1.5``), so
+every number becomes a marked string first and loses the marks afterwards,
+which also keeps numbers inside nested values as they were.  The parser stops after the first value, so the line is read as an
 array's first element before a known last one: text after the object then
 makes the array come out wrong.
 """

@@ -9,15 +9,18 @@ fixed by a hash of the message id, so a search is repeatable end to end.
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.hashing import md5_bucket
 from mailsift.operators import metrics as M
 from mailsift.operators import models as ML
-from mailsift.plans.models import ModelInputs
+from mailsift.operators import search as S
+from mailsift.plans.models import ModelInputs, default_model_path
 from mailsift.sources.tables import forest_grid
 
 # MLlib trees cannot grow deeper than this; deeper or unlimited grid
@@ -56,66 +59,80 @@ def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(_features(inputs, inputs.test)).select("msg_id", "string_label", "label", "prediction")
 
 
-def _estimator_maps(settings: list, estimator):
-    maps = []
-    for s in settings:
-        depth = MAX_TREE_DEPTH if s.max_depth is None else min(s.max_depth, MAX_TREE_DEPTH)
-        maps.append({
-            estimator.numTrees: s.num_trees,
-            estimator.featureSubsetStrategy: s.feature_subset,
-            estimator.maxDepth: depth,
-            estimator.minInstancesPerNode: s.min_leaf,
-            estimator.bootstrap: s.bootstrap,
-        })
-    return maps
+def forest_of(setting: Row) -> RandomForestRegressor:
+    """The forest regressor that a row of the grid describes.
+
+    ``min_split`` has no MLlib counterpart (MLlib bounds leaves, not splits)
+    and doesn't change the fit; depths beyond MLlib's limit become that limit.
+    """
+    depth = MAX_TREE_DEPTH if setting.max_depth is None else min(setting.max_depth, MAX_TREE_DEPTH)
+    return ML.forest_regressor(setting.num_trees, featureSubsetStrategy=setting.feature_subset, maxDepth=depth,
+                               minInstancesPerNode=setting.min_leaf, bootstrap=setting.bootstrap)
 
 
-def random_search(spark: SparkSession, folder: str, n_settings: int = 100, folds: int = 3,
-                  parallelism: int = 4):
-    """Cross-validate ``n_settings`` sampled settings; return (inputs, best model, scores).
+class ForestSearch:
+    """Random search for a forest regressor of the label index, kept in one folder.
 
-    ``min_split`` has no MLlib counterpart (MLlib bounds leaves, not splits);
-    it is carried in the scores table but does not change the fit.
+    ``train`` and ``test`` have ``features`` and ``label``, ``train`` also the
+    ``fold`` of each row.  All scores and both models are read from the folder
+    if they are there, so use a new folder for other rows or another grid.
     """
-    inputs = ModelInputs(spark, folder)
-    settings = sample_settings(forest_grid(spark, folder), n_settings).orderBy("setting_id").collect()
-    train = _features(inputs, inputs.train).withColumn("fold", md5_bucket(F.col("msg_id"), 42, folds).cast("int"))
-    train = train.checkpoint(eager=True)
-    estimator = ML.forest_regressor(seed=ML.SEED)
-    maps = _estimator_maps(settings, estimator)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol="label", metricName="r2"),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=ML.SEED)
-    fitted = cv.fit(train)
-    scores = spark.createDataFrame(
-        [(s.setting_id, s.num_trees, s.feature_subset, s.max_depth, s.min_split, s.min_leaf, s.bootstrap,
-          float(m)) for s, m in zip(settings, fitted.avgMetrics)],
-        "setting_id bigint, num_trees int, feature_subset string, max_depth int, min_split int, "
-        "min_leaf int, bootstrap boolean, cv_r2 double")
-    return inputs, fitted.bestModel, scores
 
+    def __init__(self, train: DataFrame, grid: DataFrame, folder: str, n_settings: int = 100, folds: int = 3,
+                 parallelism: int = 4):
+        self.train, self.folder, self.folds, self.parallelism = train, folder, folds, parallelism
+        self.settings = sample_settings(grid, n_settings)
 
-def random_search_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validated R-squared of each sampled setting, best first, with a ``best`` flag."""
-    _, _, scores = random_search(spark, folder)
-    best = scores.orderBy(F.desc("cv_r2"), "setting_id").limit(1).select("setting_id").first().setting_id
-    return scores.withColumn("best", F.col("setting_id") == F.lit(best))
+    @cached_property
+    def scores(self) -> DataFrame:
+        """The sampled settings with their cross-validated R-squared, the best one marked."""
+        scores = S.cross_validate(self.train, self.settings.collect(), forest_of,
+                                  RegressionEvaluator(labelCol="label", metricName="r2"),
+                                  self.folder, self.folds, self.parallelism)
+        return self.settings.join(S.setting_scores(scores).withColumnRenamed("cv_score", "cv_r2"), "setting_id")
+
+    def baseline(self) -> RandomForestRegressionModel:
+        """The forest of ten trees with default settings."""
+        return S.fit_once(self.train, ML.forest_regressor(), RandomForestRegressionModel, f"{self.folder}/baseline")
 
+    def tuned(self) -> RandomForestRegressionModel:
+        """The best setting's forest, fitted on all training rows."""
+        best = self.scores.where("best").first()
+        return S.fit_once(self.train, forest_of(best), RandomForestRegressionModel, f"{self.folder}/tuned")
 
-def _errors(model, test: DataFrame, name: str) -> DataFrame:
-    pairs = model.transform(test).select(F.col("label").alias("y"), F.col("prediction").alias("p"))
-    return M.regression_errors(pairs).select(F.lit(name).alias("model"), "*")
+    def errors(self, test: DataFrame) -> DataFrame:
+        """Errors of both models on ``test``, with the tuned one's relative gain in accuracy."""
+        return improvement(reduce(DataFrame.unionByName, [
+            M.regression_errors(model.transform(test), "label", "prediction").select(F.lit(name).alias("model"), "*")
+            for name, model in (("baseline", self.baseline()), ("tuned", self.tuned()))]))
+
+
+def _archive_search(spark: SparkSession, folder: str) -> tuple[ForestSearch, DataFrame]:
+    """The search over the archive's training rows, and its test rows.
+
+    Its folder is named for the tables and their training rows, so a stopped
+    search is found again and one over changed rows starts anew.
+    """
+    inputs = ModelInputs(spark, folder)
+    rows = inputs.train.agg(F.count("*"), F.sum(F.xxhash64("msg_id", "message", "string_label").cast("decimal(38)"))).first()
+    path = default_model_path(spark, f"{folder.rstrip('/')}?{rows[0]},{rows[1]}", "forest-search")
+    train = _features(inputs, inputs.train).withColumn("fold", md5_bucket(F.col("msg_id"), 42, 3).cast("int"))
+    return (ForestSearch(train.checkpoint(eager=True), forest_grid(spark, folder), path),
+            _features(inputs, inputs.test))
+
+
+def random_search_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated R-squared of 100 sampled settings; ``best`` marks the one whose model is kept."""
+    search, _ = _archive_search(spark, folder)
+    search.tuned()
+    return search.scores
 
 
 def tune_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the baseline and the tuned forest regressors on the test rows,
     with the tuned model's relative gain in 100-minus-MAPE accuracy."""
-    inputs, best, _ = random_search(spark, folder)
-    train = _features(inputs, inputs.train)
-    test = _features(inputs, inputs.test)
-    base = ML.forest_regressor().fit(train)
-    errors = _errors(base, test, "baseline").unionByName(_errors(best, test, "tuned"))
-    return improvement(errors)
+    search, test = _archive_search(spark, folder)
+    return search.errors(test)
 
 
 def improvement(errors: DataFrame) -> DataFrame:
@@ -126,7 +143,7 @@ def improvement(errors: DataFrame) -> DataFrame:
     both = Window.partitionBy(F.lit(1))
     base = F.max(F.when(F.col("model") == "baseline", F.col("accuracy"))).over(both)
     tuned = F.max(F.when(F.col("model") == "tuned", F.col("accuracy"))).over(both)
-    return errors.withColumn("improvement_percent", 100 * (tuned - base) / base)
+    return errors.withColumn("improvement_percent", 100 * F.try_divide(tuned - base, base))
 
 
 def tuning_improvement(spark: SparkSession, folder: str) -> DataFrame:
