@@ -27,6 +27,13 @@ from pyspark.sql import functions as F
 ENVELOPE_TYPE = "map<string,map<string,string>>"
 _END = "end of line"
 
+# Unicode noncharacters, which text never holds, mark where a number begins and ends.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+_MARKED = r"[\x{FDD0}\x{FDD1}]|\\u[fF][dD][dD][01]"
+# A whole string, or a number where JSON allows one.
+_STRING_OR_NUMBER = (r'(?s)("(?:[^"\\]|\\.)*+")'
+                     r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])")
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
@@ -51,9 +58,29 @@ def _first_position_last_value(entries: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(collapsed)
 
 
+def _replace(text: Column, *changes: tuple[str, str]) -> Column:
+    for old, new in changes:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _numbers_as_strings(json: Column) -> Column:
+    """JSON text with every number as a marked string; text that holds a mark already stays as it is."""
+    changed = _replace(F.regexp_replace(json, _STRING_OR_NUMBER, f"$1{_OPEN}$2{_CLOSE}"),
+                       (_OPEN + _CLOSE, ""), (_OPEN, f'"{_OPEN}'), (_CLOSE, f'{_CLOSE}"'))
+    return F.when(json.rlike(_MARKED), json).otherwise(changed)
+
+
+def _without_marks(value: Column) -> Column:
+    """A field's value with its numbers, alone or inside nested JSON text, as they were written."""
+    numbers = _replace(value, (f'"{_OPEN}', ""), (f'{_CLOSE}"', ""), (_OPEN, ""), (_CLOSE, ""))
+    return F.when(value.rlike(f"{_OPEN}[-+.0-9eE]++{_CLOSE}"), numbers).otherwise(value)
+
+
 def parse_envelope(value: Column) -> Column:
-    """``map<string, map<string,string>>`` of a raw line, null for a bad line."""
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":null}}]')), f"array<{ENVELOPE_TYPE}>",
+    """``map<string, map<string,string>>`` of a raw line, null for a bad line; numbers in it are marked."""
+    text = _once(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":null}}]')), _numbers_as_strings)
+    wrapped = F.from_json(text, f"array<{ENVELOPE_TYPE}>",
                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return _once(wrapped, lambda found: F.when(
         (F.size(found) == 2) & F.map_contains_key(F.get(found, F.lit(1)), _END), F.get(found, F.lit(0))))
@@ -72,7 +99,9 @@ def envelope_entries(value: Column) -> Column:
         lambda e: F.struct(
             e["key"].alias("key"),
             F.when(e["value"].isNull(), F.lit(None)).otherwise(
-                F.map_from_entries(_once(F.map_entries(e["value"]), _first_position_last_value))
+                F.map_from_entries(F.transform(
+                    _once(F.map_entries(e["value"]), _first_position_last_value),
+                    lambda field: F.struct(field["key"], _without_marks(field["value"]).alias("value"))))
             ).alias("fields"),
         ),
     )

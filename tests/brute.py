@@ -15,6 +15,10 @@ class _Pairs(list):
     """Marks a decoded JSON object (kept as ordered key/value pairs)."""
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 def _pairs(items):
     return _Pairs(items)
 
@@ -32,13 +36,22 @@ def _collapse(pairs):
 def _text(v):
     if v is None:
         return None
-    if isinstance(v, str):
+    if isinstance(v, str) and not isinstance(v, _Number):
         return v
     if v is True:
         return "true"
     if v is False:
         return "false"
-    return json.dumps(v, separators=(",", ":"))
+    return str(v) if isinstance(v, _Number) else _nested(v)
+
+
+def _nested(v):
+    """JSON text of a value inside a field, with numbers as they were written."""
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_nested(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_nested, v)) + "]"
+    return str(v) if isinstance(v, _Number) else json.dumps(v, ensure_ascii=False)
 
 
 def _no_constant(name):
@@ -51,7 +64,7 @@ def decode_line(value):
     if value is None:
         return None
     try:
-        doc = json.loads(value, object_pairs_hook=_pairs, parse_constant=_no_constant)
+        doc = json.loads(value, object_pairs_hook=_pairs, parse_constant=_no_constant, parse_int=_Number, parse_float=_Number)
     except (ValueError, RecursionError):
         return None
     if not isinstance(doc, _Pairs):

@@ -69,3 +69,19 @@ def test_small_fixture_lines(spark):
     assert parsed[8] == (True, 1) and parsed[9] == (True, 1) and parsed[10] == (False, None)
     fields11 = D.explode_records(df).where("line_id = 11").select(F.map_entries("fields").alias("f")).first().f
     assert [tuple(e) for e in fields11] == [("a", "3"), ("b", "2")]
+
+
+# Made-up values: numbers in every form that JSON allows, and forms that it doesn't.
+NUMBERS = ["1.50", "1e5", "-0", "-0.0E+07", "12345678901234567890123", "0.1000", "01", "1.", ".5", "+1", "--1", "1 2", "1x", "- 1", "0x1", "NaN",
+           '{"b":2.50,"c":[1.0, "1.0",{"d":-1e-2 }]}', "[1.10 ,2]", '"1.50"', '"x: 1.50, \\"y\\": 2.0}"', '"\\\\", "g": 7.0', "true"]
+
+
+def test_numbers_stay_as_written(spark):
+    rows = [(i, '{"0": {"a": %s, "z": 3.0\n}}' % number) for i, number in enumerate(NUMBERS)]
+    rows += [(100, '{1: {"a": 2}}'), (101, '{"0": 5}'), (102, '{"0": {"a": "cut 5, 6]'), (103, "7"), (104, '{"0": {1.0: 2}}'),
+             (105, '{"0": {"a": "\\\n5,"b":1}}'), (106, '{"0": {"a": "%s", "b": 1.0}}' % ("\\u00e9" * 50_000))]
+    table = spark.createDataFrame(rows, "line_id long, value string")
+    found = {r.line_id: [tuple(e) for e in r.f] for r in
+             D.explode_records(table).select("line_id", F.map_entries("fields").alias("f")).collect()}
+    want = {i: decoded[0][1] for i, decoded in ((i, decode_line(value)) for i, value in rows) if decoded}
+    assert found == want and found[0] == [("a", "1.50"), ("z", "3.0")] and len(want) == 13
