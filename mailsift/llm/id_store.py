@@ -21,6 +21,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,71 +41,83 @@ SHARDS_PER_FILE = 4
 # Documents that the dictionary is trained on, ids taken from each, and its size.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 2048, 64 << 10
 ROWS_PER_RANGE = 8192
-# Words and stems that a worker process remembers, and stems that the tokenizer gets at once.
-MAX_WORDS, MAX_STEMS, ENCODED_AT_ONCE = 200_000, 350_000, 4000
+# Words that a worker process remembers.
+MAX_WORDS = 400_000
 
 FRAME_SCHEMA = "part int, doc_id long, tokens long, frame binary"
 READ_SCHEMA = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+class WordIds(dict):
+    """Ids by word, as little-endian unsigned 32-bit integers, found out when first asked for.
+
+    Words of letters alone go straight to the tokenizer's BPE model, in the
+    model's alphabet of one character for each byte.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.normalize = tokenizer, tokenizer.model, tokenizer.normalizer.normalize_str
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.older.get(word) or self._encode(word)
+        return found
+
+    def _encode(self, word: str) -> bytes:
+        if word.isalpha():
+            # Python lowers Latin letters as the tokenizer does; others it may know by another Unicode version.
+            letters = word.lower() if word.isascii() or max(word) < "\u0250" else self.normalize(word)
+            if letters.isalpha():
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+
+    def forget(self, limit: int) -> None:
+        """Above half of ``limit`` words, drop those not asked for since the last time this happened."""
+        if len(self) > limit // 2:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that treats white-space separated words apart.
 
     A word's ids don't depend on its neighbours, nor on the case of ASCII
-    letters, and a final full stop or comma is a token of its own.  So the
-    tokenizer sees each new stem once, and repeated words are looked up.
+    letters, and a full stop or comma that ends a word is a token of its own.
+    So words are looked up and the tokenizer sees only new ones.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        names = self.tokenizer.get_vocab()
-        self.final = np.zeros(max(names.values()) + 1, bool)
-        self.final[[i for name, i in names.items() if name.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
-        new = {word: _stem(word) for word in {word for words in split for word in words} - self.words.keys()}
-        unknown = list({part for parts in new.values() for part in parts} - self.stems.keys())
-        for at in range(0, len(unknown), ENCODED_AT_ONCE):
-            self._learn(unknown[at:at + ENCODED_AT_ONCE])
-        for word, parts in new.items():
-            self.words[word] = b"".join([self.stems[part] for part in parts])
-        joined = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        _forget(self.words, new, MAX_WORDS)
-        _forget(self.stems, unknown, MAX_STEMS)
-        return joined
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new stems, purely alphabetic ones as one text that is cut after each word's last token."""
-        plain = [part for part in parts if part.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        ends = 4 * (np.flatnonzero(self.final[ids]) + 1) if len(ids) else ids
-        if len(ends) == len(plain):
-            joined = ids.tobytes()
-            self.stems.update(zip(plain, map(joined.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())),
-                                  strict=True))
-            parts = [part for part in parts if not part.isalpha()]
-        for part, encoding in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
-            self.stems[part] = np.array(encoding.ids, "<u4").tobytes()
-
-
-def _stem(word: str) -> tuple[str, ...]:
-    stem = word[:-1] if word[-1:] in (".", ",") else word
-    if not stem.isalpha():
-        return (word,)
-    own = stem.lower() if stem.isascii() else stem
-    return (own,) if stem is word else (own, word[-1])
-
-
-def _forget(known: dict[str, bytes], latest: Iterable[str], limit: int) -> None:
-    """Drop what the last call added if the dictionary is over its limit."""
-    if len(known) > limit:
-        for key in latest:
-            del known[key]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        self.words = WordIds(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        self.words.forget(MAX_WORDS)
+        return b"".join(map(self.words.__getitem__, _split(text)))
+
+
+# Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173)]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
+# A full stop or comma between a letter or digit and white space; small U+0130 ends in an accent, which takes the mark along.
+_FINAL_MARK = re.compile(r"[.,](?<=[^\W_\u0130][.,])(?=\s|\Z)")
+# With these, some small letters join to one character where the capital doesn't.
+_ACCENTS = re.compile("[\u0300-\u036f]")
+
+
+def _split(text: str) -> list[str]:
+    if _SEPARATORS.search(text):
+        return [text]
+    if text.isascii():
+        text = text.lower()
+    elif not _ACCENTS.search(text):
+        text = text.encode().lower().decode()
+    return _FINAL_MARK.sub(r" \g<0>", text).split()
 
 
 # Python counts these as white space, the tokenizer doesn't; texts with them are encoded whole.
@@ -134,7 +147,7 @@ def _ids(definition: str, end_id: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = _encoder(definition), struct.pack("<I", end_id)
         for batch in batches:
-            ids = [i + end for i in own.encode([text or "" for text in batch.column(0).to_pylist()])]
+            ids = [own.encode(text or "") + end for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([i[:4 * SAMPLE_IDS] for i in ids], pa.binary())], ["ids"])
 
     return encode
@@ -150,7 +163,7 @@ def _compress(definition: str, end_id: int, dictionary: bytes, bounds: list[int]
         for whole in batches:
             for at in range(0, len(whole), 250):
                 batch = whole.slice(at, 250)
-                ids = [i + end for i in own.encode([text or "" for text in batch.column(1).to_pylist()])]
+                ids = [own.encode(text or "") + end for text in batch.column(1).to_pylist()]
                 part = np.searchsorted(bounds, batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.astype(np.int32)), batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
