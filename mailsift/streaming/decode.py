@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.operators.decode import decode_messages, reject_reasons
-from mailsift.streaming.dedupe import first_deliveries
+from mailsift.streaming.dedupe import SeenLines
 from mailsift.streaming.sinks import read_table, write_epoch
 
 RECORDS_SCHEMA = ("line_id bigint, pos int, feed string, arrived_at timestamp, subject string, "
@@ -61,13 +61,19 @@ class DecodeBatch:
         self.tables = tables
         self.batch_seconds = batch_seconds
         self.after = list(after)
-
-    def __call__(self, lines: DataFrame, epoch: int) -> None:
-        if lines.isEmpty():
-            return
-        spark = lines.sparkSession
-        lines = lines.persist()
+        self.seen = SeenLines(f"{tables.root}/seen")
+
+    def __call__(self, deliveries: DataFrame, epoch: int) -> None:
+        spark = deliveries.sparkSession
+        # A setting of the stream's own session.  Adaptive execution would merge a small batch's partitions and then run
+        # the many joins of a report side by side in one task.
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        # Written once, so that no later step reads the index again.
+        lines = self.seen.first_deliveries(deliveries, epoch).checkpoint(eager=True).persist()
         try:
+            if lines.isEmpty():
+                return
+            self.seen.remember(lines, epoch)
             records = decode_messages(lines, self.batch_seconds).persist()
             # One file per interval, or several for a large one, however many tasks decoded it.
             write_epoch(records.hint("rebalance", "batch_start"), self.tables.records, epoch, ("batch_start",))
@@ -87,7 +93,7 @@ def start_decode_stream(lines: DataFrame, tables: LandingTables, checkpoint: str
     ``trigger`` defaults to a 2-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain the input and stop.
     """
-    writer = (first_deliveries(lines).writeStream
+    writer = (lines.writeStream
               .foreachBatch(DecodeBatch(tables, batch_seconds, after))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": f"{batch_seconds} seconds"})))

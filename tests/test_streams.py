@@ -13,8 +13,8 @@ import brute
 from mailsift.functions.porter import stem
 from mailsift.plans import streams
 from mailsift.sources.tables import MAIL_LINES_SCHEMA, table_path
-from mailsift.streaming.decode import LandingTables, run_until_drained, start_decode_stream
-from mailsift.streaming.dedupe import first_deliveries
+from mailsift.streaming.decode import LandingTables, landed_records, run_until_drained, start_decode_stream
+from mailsift.streaming.dedupe import SeenLines
 from mailsift.streaming.jobs import DeliveryBatch, compact_messages_table, read_messages_table
 from mailsift.streaming.online_svm import OnlineSvm, plan_runs
 from mailsift.streaming.source import line_files
@@ -197,15 +197,25 @@ def test_late_lines_land_and_replays_never_do(spark, scratch):
     minutes = [0, 60, 5, 120, 30]
     batches = [[(i, "feed-a", None, START + dt.timedelta(minutes=m), VALUE)] for i, m in enumerate(minutes)]
     batches.append([(i, "feed-a", None, START + dt.timedelta(days=1), VALUE) for i in range(3)])
-    out = os.path.join(scratch, "out")
-    query = (first_deliveries(_deliver(spark, os.path.join(scratch, "in"), batches)).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = sorted((r.line_id, r.arrived_at) for r in spark.read.parquet(out).collect())
+    tables = LandingTables(f"{scratch}/tables")
+    run_until_drained(start_decode_stream(_deliver(spark, f"{scratch}/in", batches), tables, f"{scratch}/ckpt",
+                                          {"availableNow": True}))
+    got = sorted((r.line_id, r.arrived_at) for r in landed_records(spark, tables).collect())
     assert got == [(i, START + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
 
 
+def test_seen_lines_survive_merges_and_repeated_batches(spark, scratch):
+    seen = SeenLines(f"{scratch}/seen", merge_every=2)
+    for epoch in [0, 1, 1, 2, 3, 4, 4, 5]:
+        # Made-up lines: each micro-batch brings two new ids, the later one twice, and replays all earlier ones.
+        rows = [(i, "feed-a", None, START + dt.timedelta(minutes=epoch), VALUE) for i in range(2 * epoch + 2)]
+        rows.append((2 * epoch + 1, "feed-a", None, START, VALUE))
+        new = seen.first_deliveries(spark.createDataFrame(rows, MAIL_LINES_SCHEMA), epoch)
+        assert sorted((r.line_id, r.arrived_at) for r in new.collect()) == [
+            (2 * epoch, START + dt.timedelta(minutes=epoch)), (2 * epoch + 1, START)]
+        seen.remember(new, epoch)
+
+
 def test_stream_reads_a_table_of_part_files(spark, tiny, scratch):
     spark.read.parquet(table_path(tiny, "mail_lines")).repartition(3).write.parquet(table_path(scratch, "mail_lines"))
     want = streams.stream_decode_messages(spark, tiny)
