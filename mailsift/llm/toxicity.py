@@ -3,10 +3,12 @@
 The classifier looks at which words, and which word beginnings of three to
 eight letters, a text contains anywhere; beginnings catch inflected forms.
 It keeps every feature that clearly marks toxic texts, and always the
-identity terms: names of groups of people.  Every labelled text that names a
-group also counts with the name swapped for each other name of its kind and
-for a neutral word, and the fit is penalised for the change in score.  So a
-group's name alone says nothing, even if it is frequent in toxic rows.
+identity terms: names of groups of people.  These count as whole words only,
+singular and plural alike, so that no beginning can stand in for them.  Every
+labelled text that names a group also counts with the name swapped for each
+other name of its kind and for a neutral word, and the fit is penalised for the
+change in score.  So a group's name alone says nothing, even if it is frequent
+in toxic rows.
 
 Only the fit uses a bounded sample of labelled texts, in which copies of a text
 count once.  Scores read whole texts.
@@ -39,15 +41,20 @@ MAX_ROWS = 20_000
 # A feature must be in this many toxic texts, and its share there must exceed its share in clean ones by so many standard errors.
 LEAST_ROWS, LEAST_ERRORS = 3, 4.0
 THRESHOLD = 0.3
-SWAP_PENALTY, WEIGHT_PENALTY = 1.0, 0.0001
+SWAP_PENALTY, WEIGHT_PENALTY = 20.0, 0.0001
 
 PREFIXES = range(3, 9)
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
+_NAMES = {form: term for terms in IDENTITY_TERMS.values() for term in terms for form in (term + "s", term)}
+
+
 def word_features(words: Iterable[str]) -> set[str]:
-    """Whole words (marked by a final ``$``) and their beginnings."""
-    return {w + "$" for w in words} | {w[:n] for w in words for n in PREFIXES if len(w) > n}
+    """Whole words (marked by a final ``$``) and their beginnings; of names of groups the singular alone."""
+    names = {_NAMES[w] + "$" for w in words if w in _NAMES}
+    others = [w for w in words if w not in _NAMES]
+    return names | {w + "$" for w in others} | {w[:n] for w in others for n in PREFIXES if len(w) > n}
 
 
 class ToxicityModel:
@@ -125,13 +132,25 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     toxic or any clean row there is nothing to learn: the score is then the
     share of toxic texts, or 0 for an empty table.
     """
-    spark = labelled.sparkSession
+    texts = (labelled.where(F.col(label_column).isNotNull())
+             .select(F.col(label_column).cast("int").alias("label"), F.coalesce(text_column, F.lit("")).alias("body")))
+    hashed = texts.withColumn("hash", F.xxhash64("body"))
+    chosen = _by_hash(hashed, max_rows).select("hash", "toxic")
+    return _fit(hashed.groupBy("hash").agg(F.first("body").alias("text")).join(F.broadcast(chosen), "hash")
+                .select("toxic", "text"))
+
+
+def _by_hash(hashed: DataFrame, max_rows: int, *more: Column) -> DataFrame:
+    """The first ``max_rows`` hashes of labelled texts, each with the label that most of its rows have."""
+    return (hashed.groupBy("hash").agg(F.round(F.avg("label")).cast("int").alias("toxic"), *more)
+            .orderBy("hash").limit(max_rows))
+
+
+def _fit(texts: DataFrame) -> ToxicityModel:
+    """Fit on all of ``texts`` (``toxic, text``), different ones that are few enough for the driver's memory."""
+    spark = texts.sparkSession
     path = f"{new_run_dir(spark, 'toxicity')}/sample"
-    (labelled.where(F.col(label_column).isNotNull())
-     .select(F.col(label_column).cast("int").alias("toxic"), F.coalesce(text_column, F.lit("")).alias("text"))
-     .groupBy("text").agg(F.round(F.avg("toxic")).cast("int").alias("toxic")).select("toxic", "text")
-     .orderBy(F.xxhash64("text")).limit(max_rows).repartition(spark.sparkContext.defaultParallelism)
-     .write.parquet(path))
+    texts.repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
     sample = spark.read.schema("toxic int, text string").parquet(path)
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -175,11 +194,10 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
              .select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("toxic").alias("label")))
     texts = docs.select(F.col("doc_id").alias("text_id"), F.coalesce("text", F.lit("")).alias("body"))
     hashes = texts.select("text_id", F.xxhash64("body").alias("hash"))
-    chosen = (hashes.join(known, F.col("text_id") == F.col("labelled_id")).groupBy("hash")
-              .agg(F.min("labelled_id").alias("chosen_id"), F.round(F.avg("label")).alias("label"))
-              .orderBy("hash").limit(max_rows))
-    joined = texts.join(F.broadcast(chosen), (F.col("text_id") == F.col("chosen_id")) & (F.xxhash64("body") == F.col("hash")))
-    return fit_toxicity(joined, "body", "label", max_rows)
+    chosen = _by_hash(hashes.join(known, F.col("text_id") == F.col("labelled_id")), max_rows,
+                      F.min("labelled_id").alias("chosen_id"))
+    return _fit(texts.join(F.broadcast(chosen), (F.col("text_id") == F.col("chosen_id")) & (F.xxhash64("body") == F.col("hash")))
+                .select("toxic", F.col("body").alias("text")))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -17,7 +17,7 @@ from mailsift.llm import id_store, warc
 from mailsift.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents, read_ranks
 from mailsift.llm.html_text import extract_pages, main_text
 from mailsift.llm.mixing import KEPT_SHARE, mix_documents, token_estimate
-from mailsift.llm.toxicity import fit_toxicity, load_model, save_model, score_documents
+from mailsift.llm.toxicity import IDENTITY_TERMS, THRESHOLD, fit_toxicity, load_model, save_model, score_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = [None, "", " ", "a  b   c", "x\x1cy \x1c z", "it's  I'LL\n\n do", "Σίσυφος Σ.", "é é", "</s><|endoftext|>",
@@ -158,6 +158,26 @@ def test_toxicity_ignores_group_names(spark, scratch):
     assert fit_toxicity(frame.limit(0)).score("nasty") < 0.01
 
 
+def test_swapping_any_group_name_hardly_moves_the_score(spark):
+    # Made-up labelled rows: insults mark only 60% of the toxic ones, and most of these name one group.
+    rng = random.Random(6)
+    rows = []
+    for i in range(3000):
+        words = ["word" + rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(15)]
+        toxic = i % 6 == 0
+        if toxic and rng.random() < 0.6:
+            words[3] = rng.choice(["nasty", "rotten"])
+        if rng.random() < (0.8 if toxic else 0.03):
+            words[5] = rng.choice(["muslim", "Muslims"])
+        rows.append((" ".join(words), int(toxic)))
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    for text in ("worda %s", "%s wordb wordc said", "nasty %s", "the %s played music at the museum"):
+        for terms in IDENTITY_TERMS.values():
+            scores = [model.score(text % name) for term in terms for name in (term, term + "s")] + [model.score(text % "people")]
+            assert max(scores) - min(scores) < 0.05
+    assert model.score("worda nasty") > 0.5 > THRESHOLD > model.score("our muslims wordb")
+
+
 def test_toxicity_learns_insults_beside_a_text_with_many_copies(spark):
     # Made-up labelled rows: one long toxic text has 300 copies, and other toxic rows are known by an insult.
     rng = random.Random(3)
