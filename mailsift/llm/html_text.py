@@ -4,7 +4,7 @@ The standard library's parser turns a page into lines, one per block element,
 each with its text and the number of tags in it.  Their text-to-tag ratios are
 smoothed with a Gaussian, and lines above one standard deviation form the
 content clusters.  The article element that holds most of the clusters' text
-is the content region, then ``main``; without either, it is the innermost
+is the content region, together with the articles beside it, then ``main``; without either, it is the innermost
 element that holds all clusters and all other lines of prose.  All lines of the
 region count, whatever their ratio, except those in page furniture.
 """
@@ -30,11 +30,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold article text.
 FURNITURE = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object script
 select style svg template textarea title""".split())
-# Class, id and role values that name page furniture, alone or as their first word.
-FURNITURE_NAMES = re.compile(
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|popup|promo|promoted|recommended|"
-    r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|(?P<more>[-_ ]))", re.IGNORECASE)
+# Class, id and role values name page furniture by their first word.
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|footer|header|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|notification|popup|promo|promoted|recommended|related|search|share|sharing|sidebar|"
+    r"social|sponsor\w*|subscribe|toolbar|widget|(?P<readers>comments?|disqus|replies)", re.IGNORECASE)
+# In an article, such a value must have no other words than these beside it: a share price isn't furniture.
+CONTAINER_WORD = re.compile(r"area|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|list|section|text|"
+                            r"thread|wrap|wrapper|\d+", re.IGNORECASE)
+# Start tags that end an open element whose end tag may be left out: which ones they end, and how far up to look.
+_LISTS, _TABLE = frozenset(["ul", "ol", "menu"]), frozenset(["table"])
+ENDED_BY = {"li": (frozenset(["li"]), _LISTS), "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+            "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])), "td": (frozenset(["td", "th"]), _TABLE | {"tr"}),
+            "th": (frozenset(["td", "th"]), _TABLE | {"tr"}), "tr": (frozenset(["tr"]), _TABLE),
+            "tbody": (frozenset(["thead", "tbody"]), _TABLE), "tfoot": (frozenset(["thead", "tbody"]), _TABLE)}
+_PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "table", "button", "object"]))
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
@@ -75,9 +85,12 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.end_open(*_PARAGRAPH)
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
-        if tag in VOID or tag == "p":
+        if tag in ENDED_BY:
+            self.end_open(*ENDED_BY[tag])
+        if tag in VOID:
             return
         furniture = self._is_furniture(tag, attrs)
         self.open.append((tag, furniture))
@@ -93,14 +106,23 @@ class PageLines(HTMLParser):
             self.end_line()
         self.close_element(tag)
 
+    def end_open(self, ended: frozenset[str], within: frozenset[str]) -> None:
+        """Close the innermost open element of ``ended``, unless one of ``within`` holds the present place inside it."""
+        for name, _ in reversed(self.open):
+            if name in ended:
+                self.close_element(name)
+            if name in ended or name in within:
+                break
+
     def close_element(self, tag: str) -> None:
         if any(name == tag for name, _ in self.open):
             while True:
                 name, furniture = self.open.pop()
-                self.hidden -= furniture
-                self.regions -= name in ("article", "main")
                 if name in BLOCKS:
+                    self.end_line()
                     self.around.pop()
+                self.hidden -= furniture
+                self.regions -= name in ("article", "main")
                 if name == tag:
                     break
 
@@ -113,20 +135,25 @@ class PageLines(HTMLParser):
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in FURNITURE or (tag == "header" and not self.regions):
             return True
-        if not attrs or tag in ("html", "body", "article", "main"):
+        if not attrs or tag in ("html", "body", "main"):
             return False
         values = dict(attrs)
-        return ("hidden" in values or values.get("aria-hidden") == "true"
-                or "display:none" in (values.get("style") or "").replace(" ", "").lower()
-                or any(self._names_furniture(name, key, tag) for key in ("class", "id", "role")
-                       for name in (values.get(key) or "").split()))
+        return (tag != "article" and ("hidden" in values or values.get("aria-hidden") == "true"
+                                      or "display:none" in (values.get("style") or "").replace(" ", "").lower())
+                or (tag in BLOCKS or tag in ("td", "th"))
+                and any(self._names_furniture(name, key, tag) for key in ("class", "id", "role")
+                        for name in (values.get(key) or "").split()))
 
     def _names_furniture(self, name: str, key: str, tag: str) -> bool:
         """Ids of headings and in articles are anchors made from their text, and an article's header is its own."""
-        found = FURNITURE_NAMES.match(name)
-        if not found or (key == "id" and (self.regions or tag in HEADINGS)):
+        first, *others = re.split("[-_]+", name)
+        found = FURNITURE_WORD.fullmatch(first)
+        if not found or (key == "id" and tag in HEADINGS) or (tag == "article" and not found["readers"]):
             return False
-        return not self.regions or not (found["more"] or name.lower() == "header")
+        if not self.regions and tag != "article":
+            return True
+        return ((bool(found["readers"]) or key != "id") and first.lower() != "header"
+                and all(FURNITURE_WORD.fullmatch(word) or CONTAINER_WORD.fullmatch(word) for word in others))
 
 
 def main_text(html: str | None) -> str:
@@ -149,7 +176,9 @@ def main_text(html: str | None) -> str:
         own = {region: size for region, size in mass.items() if region[0] == kind}
         if own:
             best = min(own, key=lambda region: (-own[region], region[1]))
-            return "\n".join(text for text, _, around in lines if best in around)
+            above = next(around[:around.index(best)] for _, _, around in lines if best in around)
+            return "\n".join(text for text, _, around in lines
+                             if around[:len(above)] == above and around[len(above):] and around[len(above)][0] == kind)
     shared = set.intersection(*[set(lines[i][2]) for i in np.flatnonzero(content | (ratios >= PROSE_RATIO))])
     return "\n".join(text for text, _, around in lines if shared.issubset(around))
 

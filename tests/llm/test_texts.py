@@ -93,6 +93,29 @@ def test_article_parts_named_like_furniture():
     assert main_text("<div><h2 id='related-work'>Related work</h2><p>Some text.</div>") == "Related work\nSome text."
 
 
+@pytest.mark.parametrize("html,want", [
+    ("<article><ul><li class=promo>Ad<li>Real point<li>Next</ul></article>", "Real point\nNext"),
+    ("<article><table><tr><td class=advert>Ad<td>1<tr><td>2<td>3</table></article>", "1\n2 3"),
+    ("<article><dl><dt class=ad>Ad<dd>Meaning</dl><ul><li>a<ul><li class=ad>x<li>b</ul><li>c</ul></article>", "Meaning\na\nb\nc"),
+    ("<div><article><p>One</article><article><h2>Two</h2><p>Three</article></div><footer>me</footer>", "One\nTwo\nThree"),
+    ("<article>One <article class=comment>Nice</article> two</article><article class='comment'>Yes</article>", "One\ntwo"),
+    ("<article>A <span class='search'>word</span> in a <b class=ad>line</b></article>", "A word in a line"),
+    ("<article><p>Text<div id='comments'><p>Nice</div><section class='comments-list'>Yes</section>End</article>", "Text\nEnd"),
+    ("<article><p class='advert'>Buy<p>Text<p class='cookie-notice'>We use<div>End</div></article>", "Text\nEnd"),
+    ("<div><p class='cookie-notice'>We use<p>Some text that is long enough</div>", "Some text that is long enough"),
+    ("<article><p>A<table><tr><td><p>B<td>C</table></article>", "A\nB\nC")])
+def test_parts_without_end_tags_and_furniture_in_articles(html, want):
+    assert main_text(html) == want
+
+
+def test_odd_page_tables(spark):
+    long = "".join(f"<p>Paragraph {i}</p>" for i in range(50_000))
+    pages = spark.createDataFrame([(1, "u", long, "x", 3)], "page_id long, url string, html string, text string, n_chars int")
+    row = extract_pages(pages).first()
+    assert row.text.count("\n") == 49_999 and row.n_chars == len(row.text)
+    assert extract_pages(pages.limit(0)).count() == 0
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "plain")],
                                   "page_id long, url string, html string")
