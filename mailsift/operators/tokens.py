@@ -65,12 +65,30 @@ def stem_corpus(messages: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     return words.select("term", stem_word(F.col("term")).alias("stem"), "count")
 
 
-def word_counts(normalized: DataFrame, key: str = "msg_id") -> DataFrame:
+def word_counts(messages: DataFrame, stop_words: Iterable[str], key: str = "msg_id") -> DataFrame:
     """Occurrences of each normalized word per message.
 
-    All words of a message sit in the same partition, so the aggregation
-    combines map-side and only distinct (message, word) pairs are shuffled.
+    Words are counted as they are written first; all words of a message sit
+    in the same partition, so this combines map-side.  Each distinct word is
+    then stemmed once, and its stem joined to the counts.
     """
-    words = F.filter(F.split(F.col("normalized"), " "), lambda w: w != "")
-    return (T.explode_terms(normalized, [key], words, "word")
-            .groupBy(key, "word").agg(F.count(F.lit(1)).alias("count")))
+    written = (filter_tokens(messages, stop_words, key)
+               .transform(lambda df: T.explode_terms(df, [key], F.col("kept"), "written"))
+               .groupBy(key, "written").agg(F.count(F.lit(1)).alias("times")).checkpoint(eager=True))
+    stems = written.select("written").distinct().select("written", stem_word(F.col("written")).alias("word"))
+    return (written.join(stems, "written").where(F.col("word") != "")
+            .groupBy(key, "word").agg(F.sum("times").alias("count")))
+
+
+def remove_listed_words(messages: DataFrame, words: DataFrame, key: str = "msg_id") -> DataFrame:
+    """What :func:`remove_stop_words` gives, for a list of any length: a table with a column ``word``.
+
+    ``key`` must be unique.  Tokens keep their positions through the
+    anti-join, so order and repeats stay.
+    """
+    tokens = tokenize_regex(messages, key)
+    listed = words.select(F.lower("word").alias("token")).distinct()
+    left = (tokens.select(key, F.posexplode("tokens").alias("pos", "token")).join(listed, "token", "left_anti")
+            .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("kept")))
+    return (tokens.select(key).join(left, key, "left")
+            .select(key, F.coalesce(F.col("kept.token"), F.array().cast("array<string>")).alias("filtered")))

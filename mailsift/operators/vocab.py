@@ -7,7 +7,7 @@ the same vocabulary into a ``CountVectorizerModel`` when a vector is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import explode_terms
@@ -15,9 +15,8 @@ from mailsift.functions.text import explode_terms
 # Largest vocabulary the pipeline keeps, as Spark's CountVectorizer does by
 # default.  It also bounds what a vocabulary broadcast can hold.
 VOCAB_SIZE = 1 << 18
-# Buckets for the first phase of the vocabulary's top-k; the last phase
-# merges at most this many times the vocabulary size.
-MAX_VOCAB_BUCKETS = 64
+# Leading characters that tell equally frequent terms apart at the vocabulary's edge.
+EDGE_CHARACTERS = 4
 # Terms that a sketch of frequent terms keeps track of.
 TRACKED_TERMS = 1 << 16
 
@@ -51,32 +50,40 @@ def term_stats(tokens: DataFrame, tokens_col: str = "filtered") -> DataFrame:
             .agg(F.sum("e.tf").cast("long").alias("tf"), F.sum("e.df").cast("long").alias("df")))
 
 
+def _cut_off(groups: DataFrame, order: Column, size: int) -> Row | None:
+    """The group, in ``order``, with which ``groups`` reach ``size`` rows in all; ``before`` counts those ahead of it.
+
+    ``groups`` is a histogram: its rows are few, however many rows it counts.
+    """
+    running = F.sum("count").over(Window.orderBy(order))
+    return (groups.withColumn("before", running - F.col("count"))
+            .where((F.col("before") < size) & (F.col("before") + F.col("count") >= size)).first())
+
+
 def fit_vocabulary(tokens: DataFrame, key: str = "msg_id", tokens_col: str = "filtered",
-                   size: int = VOCAB_SIZE, buckets: int | None = None) -> DataFrame:
+                   size: int = VOCAB_SIZE, edge_characters: int = EDGE_CHARACTERS) -> DataFrame:
     """The ``size`` most frequent terms with index, total and document counts.
 
     Ranked by total count descending, then term (code point order); the
     index is the 0-based rank.  ``key`` names the row identifier of
     ``tokens``; each row counts once towards a term's document frequency.
 
-    The top ``size`` is taken in two phases so no single task merges the
-    candidates of every partition: terms are spread over ``buckets`` by a
-    hash, each bucket ranks its own terms (a sort spread over ``buckets``
-    tasks) and keeps its top ``size``, and only ``buckets * size``
-    candidates reach the final ranking.  A term lives in one bucket, so the
-    result is exact.  The default of at most ``MAX_VOCAB_BUCKETS`` buckets
-    keeps that final merge bounded however many partitions the job has.
+    A histogram of total counts finds the count at which the vocabulary is
+    full.  Of the many terms that may have just this count, a histogram of
+    their first ``edge_characters`` characters finds where to stop.  So only
+    the vocabulary and the rest of one such group are ever ranked.
     """
-    buckets = buckets or max(1, min(MAX_VOCAB_BUCKETS, tokens.sparkSession.sparkContext.defaultParallelism))
-    order = [F.desc("tf"), F.asc("term")]
-    stats = term_stats(tokens, tokens_col)
-    candidates = (stats.withColumn("_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
-                  .withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-                  .where(F.col("_rank") <= size)
-                  .drop("_bucket", "_rank"))
-    top = candidates.orderBy(*order).limit(size)
-    rank = Window.orderBy(*order)
-    return top.select("term", (F.row_number().over(rank) - 1).cast("int").alias("idx"), "tf", "df")
+    stats = term_stats(tokens, tokens_col).checkpoint(eager=True)
+    top = stats
+    full = _cut_off(stats.groupBy("tf").count(), F.desc("tf"), size)
+    if full:
+        head = F.substring("term", 1, edge_characters)
+        edge = _cut_off(stats.where(F.col("tf") == full.tf).groupBy(head.alias("head")).count(), F.asc("head"),
+                        size - full.before)
+        top = stats.where((F.col("tf") > full.tf) | ((F.col("tf") == full.tf) & (head <= F.lit(edge.head))))
+    rank = Window.orderBy(F.desc("tf"), F.asc("term"))
+    return (top.select("term", (F.row_number().over(rank) - 1).cast("int").alias("idx"), "tf", "df")
+            .where(F.col("idx") < size))
 
 
 def count_vectors(tokens: DataFrame, vocabulary: DataFrame, key: str = "msg_id",

@@ -10,7 +10,7 @@ from mailsift.operators import archive as A
 from mailsift.operators import tokens as TK
 from mailsift.operators import vocab as V
 from mailsift.operators.clusters import cluster_tokens
-from mailsift.sources.tables import mail_archive, stop_word_list
+from mailsift.sources.tables import MAX_STOP_WORDS, mail_archive, short_list, stop_word_list, stop_word_table
 
 
 def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +40,20 @@ def tokenize_regex(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Regex tokens without the English stop words."""
-    return TK.remove_stop_words(mail_archive(spark, folder), stop_word_list(spark, folder, "english"))
+    return remove_custom_stop_words(spark, folder, "english")
 
 
-def remove_custom_stop_words(spark: SparkSession, folder: str, list_name: str = "short") -> DataFrame:
-    """Regex tokens without the words of a caller's stop list, matched ignoring case."""
-    return TK.remove_stop_words(mail_archive(spark, folder), stop_word_list(spark, folder, list_name))
+def remove_custom_stop_words(spark: SparkSession, folder: str, list_name: str = "short",
+                             limit: int = MAX_STOP_WORDS) -> DataFrame:
+    """Regex tokens without the words of a caller's stop list, matched ignoring case.
+
+    A list of more than ``limit`` words is joined as a table.
+    """
+    table = stop_word_table(spark, folder, list_name)
+    words = short_list(table, limit)
+    if words is None:
+        return TK.remove_listed_words(mail_archive(spark, folder), table)
+    return TK.remove_stop_words(mail_archive(spark, folder), words)
 
 
 def tokenize_whitespace(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +78,7 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each normalized word per message."""
-    return TK.word_counts(normalize_text(spark, folder))
+    return TK.word_counts(mail_archive(spark, folder), stop_word_list(spark, folder, "english"))
 
 
 def labelled_tokens(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:

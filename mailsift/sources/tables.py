@@ -24,8 +24,7 @@ SCHEMAS = {
     "forest_grid": FOREST_GRID_SCHEMA,
 }
 
-# A stop list is a parameter, not data: lists longer than this are refused
-# rather than shipped to every task.
+# Lists longer than this are joined as tables rather than shipped to every task.
 MAX_STOP_WORDS = 100_000
 
 
@@ -66,17 +65,25 @@ def forest_grid(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forest_grid")
 
 
+def stop_word_table(spark: SparkSession, folder: str, list_name: str = "english") -> DataFrame:
+    """The distinct words of one stop list, as typed."""
+    return (read_table(spark, folder, "stop_words")
+            .where((F.col("list_name") == list_name) & F.col("word").isNotNull())
+            .select("word").distinct())
+
+
+def short_list(words: DataFrame, limit: int = MAX_STOP_WORDS) -> list[str] | None:
+    """The words in a stable order, or nothing if there are more than ``limit``."""
+    rows = words.limit(limit + 1).collect()
+    return sorted(r.word for r in rows) if len(rows) <= limit else None
+
+
 def stop_word_list(spark: SparkSession, folder: str, list_name: str = "english") -> list[str]:
     """The words of one stop list, as typed, in a stable order.
 
-    Stop lists are small parameter tables (hundreds of words); the size is
-    checked before the list is brought to the driver and embedded in plans.
+    Most jobs embed the list in their plans, so its size is checked first.
     """
-    words = (read_table(spark, folder, "stop_words")
-             .where(F.col("list_name") == list_name)
-             .select("word").where(F.col("word").isNotNull())
-             .distinct())
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
+    words = short_list(stop_word_table(spark, folder, list_name))
+    if words is None:
         raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in rows)
+    return words

@@ -32,13 +32,15 @@ def _brute_stats(rows):
     return tf, df
 
 
-@pytest.mark.parametrize("size,buckets", [(3, 1), (5, 3), (7, 4), (100, 2)])
-def test_vocabulary_top_k_is_exact(spark, size, buckets):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    tf, dfreq = _brute_stats(ROWS)
+@pytest.mark.parametrize("size,edge,more", [(3, 1, 0), (5, 1, 0), (7, 2, 0), (100, 4, 0), (40, 1, 200), (41, 2, 200), (1, 4, 200)])
+def test_vocabulary_top_k_is_exact(spark, size, edge, more):
+    # Made-up rows; the added ones hold many terms of equal frequency.
+    rows = ROWS + [(1000 + i, "ham", [f"é{i % 90}", f"a{i % 90:03d}", "日本語"]) for i in range(more)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    tf, dfreq = _brute_stats(rows)
     ranked = sorted(tf, key=lambda t: (-tf[t], t))[:size]
     want = [(t, i, tf[t], dfreq[t]) for i, t in enumerate(ranked)]
-    got = [tuple(r) for r in V.fit_vocabulary(df, size=size, buckets=buckets).orderBy("idx").collect()]
+    got = [tuple(r) for r in V.fit_vocabulary(df, size=size, edge_characters=edge).orderBy("idx").collect()]
     assert got == want
 
 

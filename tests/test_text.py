@@ -5,6 +5,7 @@ import pytest
 
 import brute
 from mailsift.functions.porter import stem
+from mailsift.operators import tokens as TK
 from mailsift.plans import archive
 from mailsift.sources.tables import table_path
 
@@ -55,6 +56,17 @@ def test_stem_corpus_counts(spark, small):
     assert got == {t: (stem(t), c) for t, c in counts.items()}
 
 
+def test_long_stop_lists_are_joined(spark, odd):
+    for name in ("english", "short", "mail"):
+        want = {r.msg_id: r.filtered for r in archive.remove_custom_stop_words(spark, odd, name).collect()}
+        assert {r.msg_id: r.filtered for r in archive.remove_custom_stop_words(spark, odd, name, limit=1).collect()} == want
+    # A made-up list beyond the size that plans can hold.
+    words = spark.range(150_000).selectExpr("concat('W', id) AS word")
+    messages = spark.createDataFrame([(1, "w7 stays w149999 here W150000 w7 stays"), (2, "w1 w2"), (3, None), (4, "")], "msg_id long, message string")
+    assert {r.msg_id: r.filtered for r in TK.remove_listed_words(messages, words).collect()} == {
+        1: ["stays", "here", "w150000", "stays"], 2: [], 4: []}
+
+
 def test_word_counts_add_up(spark, small):
     norm = {r.msg_id: r.normalized for r in archive.normalize_text(spark, small).collect()}
     got = {}
@@ -74,7 +86,6 @@ def test_text_fixtures(spark):
             (4, "the and of"), (5, "   "), (6, "The CATS are hopping now! cats"), (7, "go 42 $$$"),
             (8, "a hello how what 1 2 33 arcgyt"), (9, "caresses ponies motoring relational generalizations")]
     df = spark.createDataFrame(rows, "msg_id long, message string")
-    from mailsift.operators import tokens as TK
     english = ["the", "and", "of", "are", "how", "what", "a", "don", "t", "we", "ll", "at", "s"]
     toks = {r.msg_id: list(r.tokens) for r in TK.tokenize_regex(df).collect()}
     assert toks[1] == ["don", "t", "miss", "the", "100", "offer_now"]
@@ -90,7 +101,6 @@ def test_text_fixtures(spark):
 
 def test_custom_stop_list_ignores_case(spark):
     df = spark.createDataFrame([(1, "The the THE cat is a an")], "msg_id long, message string")
-    from mailsift.operators import tokens as TK
     out = TK.remove_stop_words(df, ["a", "an", "The", "is", "", "Regards "]).first().filtered
     assert list(out) == ["cat"]
 
