@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.text import explode_terms
 
-# Labels are parameters of the model: a model with more classes than this
-# is refused rather than embedded in every task's plan.
-MAX_CLASSES = 10_000
+# Up to this many classes, scoring keeps one column of weights for each; with
+# more, it keeps one row for each class that shares a term with a message.
+WIDE_CLASSES = 200
 
 
 @dataclass
@@ -41,17 +41,17 @@ class NaiveBayesModel:
     vocabulary: DataFrame     # term, idx, ...
     vocab_size: int
     smoothing: float
-    class_rows: list          # [(string_label, log_prior, log_norm, label)] ordered by label
+    # [(string_label, log_prior, log_norm, label)] ordered by label; None above WIDE_CLASSES
+    class_rows: list | None
 
     def log_probabilities(self) -> DataFrame:
         """One row per class (term null, the log prior) and per class and
         vocabulary term (log likelihood), zero counts included."""
         a = self.smoothing
-        labels = F.array(*[F.lit(c[0]) for c in self.class_rows])
-        dense = (self.vocabulary.select("term", F.explode(labels).alias("string_label"))
+        dense = (self.classes.select("string_label", "log_norm")
+                 .crossJoin(F.broadcast(self.vocabulary.select("term")))
                  .join(self.term_weights.select("string_label", "term", "count"),
                        ["string_label", "term"], "left")
-                 .join(F.broadcast(self.classes.select("string_label", "log_norm")), "string_label")
                  .select("string_label", "term",
                          (F.log(F.coalesce(F.col("count"), F.lit(0)) + a) - F.col("log_norm")).alias("log_prob")))
         priors = self.classes.select("string_label", F.lit(None).cast("string").alias("term"),
@@ -59,6 +59,12 @@ class NaiveBayesModel:
         return priors.unionByName(dense)
 
 
+def short_class_list(classes: DataFrame) -> list | None:
+    """The classes in label order, or nothing if there are more than ``WIDE_CLASSES``."""
+    rows = classes.orderBy("label").limit(WIDE_CLASSES + 1).collect()
+    return [(r.string_label, r.log_prior, r.log_norm, r.label) for r in rows] if len(rows) <= WIDE_CLASSES else None
+
+
 def fit_naive_bayes(train_tokens: DataFrame, vocabulary: DataFrame, label_index: DataFrame,
                     tokens_col: str = "filtered", smoothing: float = 1.0) -> NaiveBayesModel:
     """Fit on training rows with ``string_label`` and token arrays.
@@ -83,10 +89,9 @@ def fit_naive_bayes(train_tokens: DataFrame, vocabulary: DataFrame, label_index:
                .select("string_label", "docs", "label",
                        F.log((F.col("docs") + a) / (F.col("n") + F.col("k") * a)).alias("log_prior"),
                        F.log(F.coalesce(F.col("tokens"), F.lit(0)) + vocab_size * a).alias("log_norm")))
-    rows = classes.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    class_rows = [(r.string_label, r.log_prior, r.log_norm, r.label) for r in rows]
+    class_rows = short_class_list(classes)
+    if class_rows is None:
+        classes, term_class = classes.checkpoint(), term_class.checkpoint()
     term_weights = term_class.select("string_label", "term", "count",
                                      F.log((F.col("count") + a) / a).alias("log_ratio"))
     return NaiveBayesModel(classes, term_weights, vocabulary, vocab_size, a, class_rows)
@@ -125,8 +130,11 @@ def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_c
     to the class with the lower label index.  Returns the columns of
     ``rows`` other than ``tokens_col`` (``key`` must identify a row) plus
     ``prediction``, ``prediction_label`` and ``probability``.  ``weights`` is
-    the model's :func:`weight_table` if it is stored already.
+    the model's :func:`weight_table` if it is stored already; models of many
+    classes have none.
     """
+    if model.class_rows is None:
+        return score_many_classes(model, rows, tokens_col)
     a = model.smoothing
     k = len(model.class_rows)
     weights = weight_table(model) if weights is None else weights
@@ -151,6 +159,51 @@ def score(model: NaiveBayesModel, rows: DataFrame, key: str = "msg_id", tokens_c
                                        lambda acc, s: acc + F.exp(s["score"] - best["score"]))).alias("probability")))
 
 
+def score_many_classes(model: NaiveBayesModel, rows: DataFrame, tokens_col: str = "filtered") -> DataFrame:
+    """What :func:`score` returns, for any number of classes.
+
+    A class that shares no term with a row scores by the row's length alone.
+    So the best of all classes, and their sum, is worked out once for each length
+    that occurs, over groups of classes with equal constants.  Only classes
+    that share a term with a row get a score of their own for it, which is above
+    what its length gives them.
+    """
+    log_a = F.lit(math.log(model.smoothing))
+    carry = [c for c in rows.columns if c != tokens_col]
+    known = F.broadcast(model.vocabulary.select("term", F.lit(1).alias("known")))
+    counts = (rows.select(F.struct(*carry).alias("row"), F.explode_outer(tokens_col).alias("term"))
+              .join(known, "term", "left")
+              .groupBy("row", F.when(F.col("known") == 1, F.col("term")).alias("term"))
+              .agg(F.count("known").alias("x")).checkpoint())
+    lengths = counts.groupBy("row").agg(F.sum("x").alias("length"))
+
+    by_length = F.col("log_prior") + F.col("length") * (log_a - F.col("log_norm"))
+    alike = (model.classes.groupBy("log_prior", "log_norm")
+             .agg(F.count(F.lit(1)).alias("classes"), F.max(F.struct((-F.col("label")).alias("neg_label"),
+                                                                     F.col("string_label").alias("c"))).alias("first")))
+    scored = (lengths.select("length").distinct().crossJoin(alike)
+              .select("length", "classes", F.struct(by_length.alias("score"), "first.neg_label", "first.c").alias("s")))
+    bases = (scored.withColumn("base", F.max("s").over(Window.partitionBy("length")))
+             .groupBy("length", "base")
+             .agg(F.sum(F.col("classes") * F.exp(F.col("s.score") - F.col("base.score"))).alias("base_sum")))
+
+    gains = (counts.join(model.term_weights, "term").groupBy("row", "string_label")
+             .agg(F.sum(F.col("x") * F.col("log_ratio")).alias("gain"))
+             .join(model.classes.select("string_label", "log_prior", "log_norm", "label"), "string_label"))
+    touched = (lengths.join(bases, "length").join(gains, "row", "left")
+               .withColumn("plain", by_length)
+               .withColumn("s", F.when(F.col("gain").isNotNull(), F.struct(
+                   (F.col("plain") + F.col("gain")).alias("score"), (-F.col("label")).alias("neg_label"),
+                   F.col("string_label").alias("c")))))
+    best = F.array_max(F.array("base", F.max("s").over(Window.partitionBy("row"))))
+    above = F.exp(F.col("s.score") - F.col("best.score")) - F.exp(F.col("plain") - F.col("best.score"))
+    return (touched.withColumn("best", best).groupBy("row", "best")
+            .agg((F.first("base_sum") * F.exp(F.first("base.score") - F.col("best.score"))
+                  + F.coalesce(F.sum(above), F.lit(0.0))).alias("all"))
+            .select("row.*", F.col("best.c").alias("prediction"), (-F.col("best.neg_label")).alias("prediction_label"),
+                    (1.0 / F.col("all")).alias("probability")))
+
+
 def save_model(model: NaiveBayesModel, path: str) -> None:
     """Write the model's tables (classes, term weights, vocabulary) under ``path``."""
     spark = model.classes.sparkSession
@@ -165,9 +218,6 @@ def load_model(spark, path: str) -> NaiveBayesModel:
     """Read a model written by :func:`save_model`."""
     meta = spark.read.parquet(f"{path}/meta").first()
     classes = spark.read.parquet(f"{path}/classes")
-    rows = classes.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
     return NaiveBayesModel(classes, spark.read.parquet(f"{path}/term_weights"),
                            spark.read.parquet(f"{path}/vocabulary"), int(meta.vocab_size), float(meta.smoothing),
-                           [(r.string_label, r.log_prior, r.log_norm, r.label) for r in rows])
+                           short_class_list(classes))

@@ -19,6 +19,8 @@ VOCAB_SIZE = 1 << 18
 EDGE_CHARACTERS = 4
 # Terms that a sketch of frequent terms keeps track of.
 TRACKED_TERMS = 1 << 16
+# Tasks that merge the sketches of all partitions before one merges theirs.
+SKETCH_MERGERS = 32
 
 
 def term_counts(tokens: DataFrame, key: str, tokens_col: str = "filtered") -> DataFrame:
@@ -138,12 +140,15 @@ def approx_top_terms(tokens: DataFrame, k: int = 100, tokens_col: str = "filtere
     """About the ``k`` most frequent terms with their estimated counts.
 
     One scan: each partition ships a sketch of at most ``TRACKED_TERMS``
-    terms.  Its counts are off by less than 5 in ``TRACKED_TERMS`` of all
-    tokens, far below a thousandth.
+    terms.  ``SKETCH_MERGERS`` tasks merge these, and the last one only their
+    results, however many partitions there are.  Counts are off by less
+    than 5 in ``TRACKED_TERMS`` of all tokens, far below a thousandth.
     """
-    top = F.expr(f"approx_top_k(term, {int(k)}, {TRACKED_TERMS})")
-    return (explode_terms(tokens, [], F.col(tokens_col)).agg(top.alias("top"))
-            .select(F.inline("top").alias("term", "count")))
+    part = F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("part")
+    return (explode_terms(tokens.select(part, F.col(tokens_col).alias("tokens")), ["part"], F.col("tokens"))
+            .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"))
+            .groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS})").alias("sketch"))
+            .select(F.expr(f"inline(approx_top_k_estimate(sketch, {int(k)}))").alias("term", "count")))
 
 
 def approx_distinct_terms(tokens: DataFrame, relative_sd: float = 0.01,

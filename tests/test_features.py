@@ -97,6 +97,40 @@ def test_scoring_matches_closed_form(spark, monkeypatch, broadcast_limit):
     assert got == want
 
 
+def test_any_number_of_classes_is_scored(spark, monkeypatch):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    vocab, labels = V.fit_vocabulary(df, size=6), V.index_labels(df)
+    few = B.fit_naive_bayes(df, vocab, labels)
+    monkeypatch.setattr(B, "WIDE_CLASSES", 1)
+    many = B.fit_naive_bayes(df, vocab, labels)
+    assert many.class_rows is None
+    want, got = ({r.msg_id: (r.prediction, r.prediction_label, round(r.probability, 9), r.string_label)
+                  for r in B.score(model, df).collect()} for model in (few, many))
+    assert got == want and len(got) == len(ROWS)
+
+
+def test_more_than_ten_thousand_classes(spark):
+    # Made-up messages: each class has a word of its own next to one that all share.
+    n = 10_050
+    rows = [(i, f"c{i:05d}", ["all", f"w{i}", f"w{i}"]) for i in range(n)] + [(n, "c00007", ["all"]), (n + 1, "c00007", [])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    vocab = V.fit_vocabulary(df)
+    model = B.fit_naive_bayes(df, vocab, V.index_labels(df))
+    asked = [row for row in rows if row[0] % 2000 == 3 or row[0] >= n]
+    got = {r.msg_id: (r.prediction, round(r.probability, 9))
+           for r in B.score(model, spark.createDataFrame(asked, SCHEMA)).collect()}
+    v, total = vocab.count(), len(rows)
+    docs = {i: 3 if i == 7 else 1 for i in range(n)}
+    for key, label, tokens in asked:
+        scores = []
+        for i in range(n):
+            size = (4 if i == 7 else 3) + v
+            own = {"all": 2 if i == 7 else 1, f"w{i}": 2}
+            scores.append(math.log((docs[i] + 1) / (total + n)) + sum(math.log((own.get(t, 0) + 1) / size) for t in tokens))
+        best = max(range(n), key=scores.__getitem__)
+        assert got[key] == (f"c{best:05d}", round(1 / sum(math.exp(s - scores[best]) for s in scores), 9))
+
+
 def test_scoring_with_struct_key_keeps_carried_columns(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     model = B.fit_naive_bayes(df, V.fit_vocabulary(df, size=6), V.index_labels(df))
