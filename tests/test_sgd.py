@@ -70,3 +70,16 @@ def test_worked_fixture(spark):
     w = {r.term: r.weight for r in m.weights.collect()}
     assert w == pytest.approx({"cash": 0.40, "meeting": -0.40, "agenda": -0.20})
     assert m.intercept == pytest.approx(-0.25)
+
+
+def test_weights_too_many_to_broadcast(spark, small, monkeypatch):
+    rows, counts = sgd._rows(spark, small, "train")
+    want = _as_dict(S.train(rows, counts, 3, "msg_id").as_rows())
+    monkeypatch.setattr(S, "MAX_BROADCAST_WEIGHTS", 0)
+    model = S.train(rows, counts, 3, "msg_id")
+    got = _as_dict(model.as_rows())
+    assert got[0] == pytest.approx(want[0]) and got[1] == pytest.approx(want[1])
+    # Only the weights and the partial sums of rows move.
+    plan = S.row_sums(counts, model, "msg_id", S.by_term(counts, "msg_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning(term") == 1 and "BroadcastHashJoin" not in plan
