@@ -18,7 +18,8 @@ from mailsift.operators import archive as A
 from mailsift.operators import bayes as B
 from mailsift.operators import metrics as M
 from mailsift.operators import vocab as V
-from mailsift.plans.archive import VOCABULARY_CTE, labelled_tokens
+from mailsift.operators.label_audit import doubtful_labels, text_fold
+from mailsift.plans.archive import STOP_LIST_CTE, VOCABULARY_CTE, labelled_tokens
 from mailsift.sources.tables import mail_archive, stop_word_list
 
 
@@ -101,6 +102,15 @@ def bayes_report_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     return M.report_table(stats.drop("correct"), M.report_summary(stats, by=by), by=by)
 
 
+def audit_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive messages whose label a model that never saw them disagrees with, or that have no usable one."""
+    english = stop_word_list(spark, folder, "english")
+    rows = A.drop_empty_messages(mail_archive(spark, folder)).select(
+        "msg_id", T.clean_label(F.col("class")).alias("string_label"), text_fold(F.col("message")).alias("fold"),
+        T.remove_words(T.tokenize_regex(F.col("message")), english).alias("filtered"))
+    return doubtful_labels(rows)
+
+
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Log priors and log term likelihoods of the fitted model."""
     return BayesHoldout(spark, folder).model.log_probabilities()
@@ -135,14 +145,9 @@ def regression_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the predictions read as label indices (true index as target)."""
     job = BayesHoldout(spark, folder)
     idx = job.labels.select("string_label", "label")
-    # The label index is broadcast only when its counted size is a class
-    # list's; otherwise the joins shuffle.
-    small = idx.limit(B.MAX_CLASSES + 1).count() <= B.MAX_CLASSES
-    side = F.broadcast if small else (lambda df: df)
     pairs = (job.test_predictions
-             .join(side(idx.withColumnRenamed("label", "y")), "string_label")
-             .join(side(idx.select(F.col("string_label").alias("prediction"), F.col("label").alias("p"))),
-                   "prediction"))
+             .join(idx.withColumnRenamed("label", "y"), "string_label")
+             .join(idx.select(F.col("string_label").alias("prediction"), F.col("label").alias("p")), "prediction"))
     return M.regression_errors(pairs)
 
 
@@ -326,3 +331,32 @@ SELECT class AS row, precision, recall, f1, support FROM report_f1
 UNION ALL SELECT 'macro avg', macro_precision, macro_recall, macro_f1, support FROM summary
 UNION ALL SELECT 'weighted avg', weighted_precision, weighted_recall, weighted_f1, support FROM summary
 UNION ALL SELECT 'accuracy', NULL, NULL, accuracy, support FROM summary"""
+
+AUDIT_LABELS_SQL = "WITH" + STOP_LIST_CTE + """,
+audited AS (
+  SELECT msg_id, regexp_replace(class, '[^A-Za-z0-9_]', '', 'g') AS string_label,
+         (('0x' || substr(md5(message), 1, 8))::UBIGINT % 3)::INTEGER AS fold,
+         list_filter(regexp_extract_all(lower(message), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(stop.words, t)) AS filtered
+  FROM mail_archive, stop WHERE message IS NOT NULL AND message <> ''),
+folds AS (SELECT unnest([0, 1, 2]) AS model),
+priors AS (
+  SELECT model, ln((count(*) FILTER (string_label = 'spam') + 1.0) / (count(*) FILTER (string_label = 'ham') + 1.0)) AS prior
+  FROM folds LEFT JOIN audited ON fold <> model GROUP BY model),
+row_terms AS (
+  SELECT msg_id, string_label, fold, term, count(*) AS x
+  FROM (SELECT msg_id, string_label, fold, unnest(filtered) AS term FROM audited) GROUP BY ALL),
+learned AS (
+  SELECT model, term, coalesce(sum(x) FILTER (string_label = 'spam'), 0) AS s,
+         coalesce(sum(x) FILTER (string_label = 'ham'), 0) AS h
+  FROM folds JOIN row_terms ON fold <> model WHERE string_label IN ('spam', 'ham') GROUP BY model, term),
+sizes AS (SELECT model, sum(s) AS ns, sum(h) AS nh, count(*) AS v FROM learned GROUP BY model),
+gains AS (
+  SELECT msg_id, sum(x * (ln((s + 1.0) / (ns + v)) - ln((h + 1.0) / (nh + v)))) AS gain
+  FROM row_terms r JOIN learned l ON l.model = r.fold AND l.term = r.term JOIN sizes z ON z.model = r.fold
+  GROUP BY msg_id),
+odds AS (
+  SELECT a.msg_id, string_label, round(prior + coalesce(gain, 0), 9) AS log_odds
+  FROM audited a JOIN priors p ON p.model = a.fold LEFT JOIN gains g ON g.msg_id = a.msg_id)
+SELECT msg_id, string_label, CASE WHEN log_odds > 0 THEN 'spam' ELSE 'ham' END AS suggested, log_odds
+FROM odds WHERE string_label IS DISTINCT FROM (CASE WHEN log_odds > 0 THEN 'spam' ELSE 'ham' END)"""

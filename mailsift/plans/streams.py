@@ -17,6 +17,7 @@ from mailsift.streaming import reports as SR
 from mailsift.streaming.daily_bayes import DailyBayes
 from mailsift.streaming.online_svm import OnlineSvm
 from mailsift.streaming.source import line_files
+from mailsift.streaming.surges import count_flagged, read_surges
 
 DRAIN = {"availableNow": True}
 
@@ -116,22 +117,28 @@ def land_messages_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.read_messages_table(spark, f"{run}/messages")
 
 
-def bayes_score_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit naive Bayes on the archive, save it, and score every decoded stream record."""
+def _score_with_bayes(spark: SparkSession, folder: str, job: str, after=()) -> SD.LandingTables:
     from mailsift.operators import bayes as B
     from mailsift.plans.bayes import BayesHoldout
 
     english = stop_word_list(spark, folder, "english")
-    run = new_run_dir(spark, "bayes_score_stream")
-    B.save_model(BayesHoldout(spark, folder).model, f"{run}/model")
-    tables = SD.LandingTables(f"{run}/tables")
-    query = SD.start_decode_stream(_lines(spark, folder), tables, f"{run}/checkpoint", DRAIN,
-                                   [SJ.bayes_score_step(spark, f"{run}/model", english)])
-    SD.run_until_drained(query)
+    model = f"{new_run_dir(spark, job)}/model"
+    B.save_model(BayesHoldout(spark, folder).model, model)
+    return run_decode(spark, folder, job, [SJ.bayes_score_step(spark, model, english), *after])
+
+
+def bayes_score_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit naive Bayes on the archive, save it, and score every decoded stream record."""
+    tables = _score_with_bayes(spark, folder, "bayes_score_stream")
     return read_epochs(spark, f"{tables.root}/bayes_scores",
                        "line_id bigint, pos int, batch_start timestamp, prediction string, probability double")
 
 
+def stream_spam_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's share of flagged messages by hour against its day before, by the reloaded naive Bayes model."""
+    return read_surges(spark, _score_with_bayes(spark, folder, "stream_spam_surges", [count_flagged]))
+
+
 def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every decoded stream record with the saved forest (fitted first if missing)."""
     from mailsift.operators import models as ML

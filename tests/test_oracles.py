@@ -26,6 +26,7 @@ CASES = [
     ("regression_errors", bayes.regression_errors, bayes.REGRESSION_ERRORS_SQL),
     ("bayes_holdout_report", bayes.bayes_holdout_report, bayes.BAYES_HOLDOUT_REPORT_SQL),
     ("bayes_report_by_feed", bayes.bayes_report_by_feed, bayes.BAYES_REPORT_BY_FEED_SQL),
+    ("audit_labels", bayes.audit_labels, bayes.AUDIT_LABELS_SQL),
     ("dedupe_replayed_lines", lines.dedupe_replayed_lines, lines.DEDUPE_REPLAYED_LINES_SQL),
 ]
 

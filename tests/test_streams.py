@@ -285,3 +285,31 @@ def test_models_are_trained_on_each_file(spark, tiny, scratch):
     reports = streams.stream_train_evaluate(spark, scratch).select("epoch", "model").distinct().collect()
     assert sorted(map(tuple, reports)) == [
         (e, m) for e in (0, 1) for m in ("linear_svm", "naive_bayes", "random_forest")]
+
+
+def test_spam_surges_compare_with_the_day_before(spark):
+    from mailsift.streaming.surges import spam_surges
+
+    # Made-up counts: (feed, hour, messages, flagged); one hour came in two micro-batches.
+    rows = [("a", 0, 10, 1), ("a", 23, 6, 1), ("a", 23, 4, 1), ("a", 24, 10, 8), ("a", 25, 10, 2), ("a", 80, 5, 5), ("b", 24, 3, 0),
+            ("b", 25, 3, 0)]
+    hours = spark.createDataFrame(rows, "feed string, h long, messages long, flagged long") \
+        .withColumn("hour", F.timestamp_seconds(F.col("h") * 3600))
+    got = {(r.feed, int(r.h)): (r.messages, r.flagged, r.earlier_messages, r.earlier_flagged, r.surge)
+           for r in spam_surges(hours).withColumn("h", F.expr("unix_seconds(hour) div 3600")).collect()}
+
+    def surge(f, m, ef, em):
+        q = (f + ef) / (m + em)
+        return round((f / m - ef / em) / math.sqrt(q * (1 - q) * (1 / m + 1 / em)), 6)
+
+    assert got == {("a", 0): (10, 1, 0, 0, None), ("a", 23): (10, 2, 10, 1, surge(2, 10, 1, 10)),
+                   ("a", 24): (10, 8, 20, 3, surge(8, 10, 3, 20)), ("a", 25): (10, 2, 20, 10, surge(2, 10, 10, 20)),
+                   ("a", 80): (5, 5, 0, 0, None), ("b", 24): (3, 0, 0, 0, None), ("b", 25): (3, 0, 3, 0, None)}
+
+
+def test_every_scored_record_counts_towards_an_hour(spark, small):
+    surges = streams.stream_spam_surges(spark, small)
+    scores = streams.bayes_score_stream(spark, small)
+    got = surges.agg(F.sum("messages"), F.sum("flagged")).first()
+    assert tuple(got) == (scores.count(), scores.where("prediction = 'spam'").count())
+    assert surges.groupBy("feed", "hour").count().where("count > 1").isEmpty()
