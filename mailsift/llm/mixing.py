@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.config import new_run_dir
+from mailsift.llm.topics import UNSPACED, fit_topics, with_topics
 
 MARGINS = ("source", "lang", "topic")
 # Targets are the corpus's own shares to this power: below 1, large groups shrink and small ones grow.
@@ -24,23 +25,8 @@ KEPT_SHARE = 0.6
 MAX_ROUNDS = 50
 TOLERANCE = 0.001
 
-# Characters of scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
-UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 LONGEST_WORD = 16
 
-TOPIC_PATTERNS = {
-    "legal": r"[Ll]icen[cs]e|[Cc]opyright|All rights reserved",
-    "contact": r"[\w.]@\w+\.\w|https?://",
-}
-
-
-def topic_of(text: Column) -> Column:
-    """A coarse topic by marker words: licence texts, contact details, or general prose."""
-    topic = F.lit("general")
-    for name, pattern in reversed(TOPIC_PATTERNS.items()):
-        topic = F.when(text.rlike(pattern), name).otherwise(topic)
-    return topic
-
 
 def token_estimate(text: Column) -> Column:
     """Words of a text, at least 1; null counts as empty.
@@ -64,6 +50,19 @@ def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -
     return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("raw") / F.col("all")).alias("target"))
 
 
+def nested_shares(cells: DataFrame, margin: str, outer: str, power: float = FLATTENING) -> DataFrame:
+    """Target shares for a margin whose values each lie within one value of ``outer``.
+
+    They are flattened within it, so that they add up to its own target.
+    """
+    inner = cells.groupBy(outer, margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("raw"))
+    part = F.col("raw") / F.sum("raw").over(Window.partitionBy(outer))
+    outers = flattened_shares(cells, outer, power).select(F.col(outer).alias("value"), "target")
+    inner = inner.withColumn("part", part)
+    return (inner.join(outers, inner[outer].eqNullSafe(outers["value"]))
+            .groupBy(margin).agg(F.sum(F.col("part") * F.col("target")).alias("target")))
+
+
 def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -137,37 +136,48 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float | None =
     return cells
 
 
-def sampling_rates(docs: DataFrame, margins: dict[str, Column], tokens: Column,
-                   targets: dict[str, DataFrame] | None = None, share: float | None = None) -> DataFrame:
-    """The chance of staying, ``probability``, for every combination of ``margins`` in ``docs``."""
-    cells = docs.select(*[column.alias(name) for name, column in margins.items()], tokens.alias("tokens"))
-    cells = _stored(cells.groupBy(*margins).agg(F.sum("tokens").alias("tokens")),
-                    f"{new_run_dir(docs.sparkSession, 'mixing')}/cells")
+def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame] | None = None, share: float | None = None) -> DataFrame:
+    """The chance of staying, ``probability``, for every cell: ``source, lang, topic`` and its ``tokens``."""
+    cells = _stored(cells, f"{new_run_dir(cells.sparkSession, 'mixing')}/cells")
     if not targets:
-        targets = {margin: flattened_shares(cells, margin) for margin in margins}
+        targets = {"source": flattened_shares(cells, "source"), "lang": flattened_shares(cells, "lang"),
+                   "topic": nested_shares(cells, "topic", "lang")}
         share = KEPT_SHARE if share is None else share
-    return rake(cells, targets, share).select(*margins, (F.col("kept") / F.col("tokens")).alias("probability"))
+    return rake(cells, targets, share).select(*MARGINS, (F.col("kept") / F.col("tokens")).alias("probability"))
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 11,
-                  share: float | None = None) -> DataFrame:
+                  share: float | None = None, topic: Column | None = None) -> DataFrame:
     """Every row of ``docs`` with ``mix``: its ``topic``, ``tokens``, ``probability`` and whether it is ``sampled``.
 
     About ``share`` of all tokens are sampled.  Without ``targets`` the corpus's
     own shares are flattened, and ``share`` is ``KEPT_SHARE`` if not given; with
-    them, it is then the most at which all targets can be met.  Null sources
-    and languages are values of their own; a null text has one token.  The
-    draw is a hash of ``doc_id``, so repeated rows and repeated runs get the
-    same answer.  An empty table stays empty.  All columns of ``docs`` stay
-    as they are, except one named ``mix``, which is replaced.
+    them, it is then the most at which all targets can be met.  ``topic`` is a
+    column of ``docs`` to use; without it, topics are clusters of words within
+    each language, such as ``en-3``.  Null sources and languages are values of their
+    own; a null text has one token.  The draw is a hash of ``doc_id``, so repeated
+    rows get the same answer.  An empty table stays empty.  All columns of
+    ``docs`` stay as they are, except one named ``mix``, which is replaced.
+
+    Texts are read once: rows are written with their topic and length, and
+    later steps read only these.
     """
-    margins = {"source": F.col("source"), "lang": F.col("lang"),
-               "topic": topic_of(F.coalesce("text", F.lit("")))}
-    rates = sampling_rates(docs, margins, token_estimate(F.col("text")), targets, share)
-    rates = rates.select(F.struct(*margins).alias("cell"), F.col("probability").alias("chance"))
-    marked = docs.withColumn("mix", F.struct(*[column.alias(name) for name, column in margins.items()]))
+    kept = [c for c in docs.columns if c != "mix"]
+    if topic is None:
+        found = with_topics(docs, F.col("text"), fit_topics(docs.select(F.col("doc_id").alias("key"), "text")))
+        topic = F.concat_ws("-", F.col("row.lang"), F.col("topic"))
+    else:
+        found = docs.select(F.struct(*docs.columns).alias("row"), topic.alias("topic"))
+        topic = F.col("topic")
+    cell = F.struct(F.col("row.source").alias("source"), F.col("row.lang").alias("lang"), topic.alias("topic"))
+    marked = _stored(found.select(*[F.col("row")[c].alias(c) for c in kept], F.struct(
+        cell.alias("cell"), token_estimate(F.col("row.text")).alias("tokens")).alias("mix")),
+        f"{new_run_dir(docs.sparkSession, 'mixing')}/rows")
+
+    cells = marked.groupBy("mix.cell").agg(F.sum("mix.tokens").alias("tokens")).select("cell.*", "tokens")
+    rates = sampling_rates(cells, targets, share).select(F.struct(*MARGINS).alias("cell"), F.col("probability").alias("chance"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    joined = marked.join(rates, marked["mix"].eqNullSafe(rates["cell"]), "left")
-    mix = F.struct(marked["mix"]["topic"].alias("topic"), token_estimate(marked["text"]).alias("tokens"),
+    joined = marked.join(rates, marked["mix.cell"].eqNullSafe(rates["cell"]), "left")
+    mix = F.struct(marked["mix.cell.topic"].alias("topic"), marked["mix.tokens"].alias("tokens"),
                    rates["chance"].alias("probability"), (draw < rates["chance"]).alias("sampled"))
-    return joined.select(*[marked[c] for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return joined.select(*[marked[c] for c in kept], mix.alias("mix"))

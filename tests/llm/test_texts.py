@@ -16,7 +16,8 @@ from mailsift.llm import chat_format as C
 from mailsift.llm import id_store, warc
 from mailsift.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents, read_ranks
 from mailsift.llm.html_text import extract_pages, main_text
-from mailsift.llm.mixing import KEPT_SHARE, mix_documents, token_estimate
+from mailsift.llm.mixing import KEPT_SHARE, mix_documents, rake, token_estimate
+from mailsift.llm.topics import fit_topics, with_topics
 from mailsift.llm.toxicity import IDENTITY_TERMS, THRESHOLD, fit_toxicity, load_model, save_model, score_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -241,6 +242,37 @@ def test_rare_groups_do_not_shrink_the_mix(spark):
     assert mix_documents(docs, share=1.0).where("not mix.sampled").count() == 0
 
 
+def test_topics_separate_subjects(spark):
+    # Made-up texts: function words that all share, and words of one of four subjects.
+    subjects = {"sea": "boat wave harbour sail tide anchor", "kitchen": "oven flour butter spoon recipe salt",
+                "law": "court judge appeal clause statute verdict", "\u98df": "\u6599\u7406\u91ce\u83dc\u5869\u6cb9"}
+    rows = []
+    for i in range(1200):
+        name = list(subjects)[i % 4]
+        words = subjects[name].split()
+        rows.append((i, " ".join(["the", words[i % 7 % len(words)], "of", words[i % 5 % len(words)], "and", *words[i % 3:]]), name))
+    docs = spark.createDataFrame([*rows, (-1, None, "none"), (-2, "", "none")], "key long, text string, words string")
+    found = with_topics(docs, F.col("text"), fit_topics(docs, topics=8)).select("row.*", "topic")
+    assert found.columns == [*docs.columns, "topic"] and found.count() == len(rows) + 2
+    mixed = found.where("key >= 0").groupBy("topic").agg(F.count_distinct("words").alias("subjects")).where("subjects > 1")
+    assert mixed.isEmpty()
+
+
+def test_kept_tokens_equal_plain_fitting(spark):
+    # Made-up cells with targets that can all be met.
+    tokens = {("a", "en"): 500, ("a", "fr"): 300, ("b", "en"): 200, ("b", "fr"): 900}
+    cells = spark.createDataFrame([(*cell, n) for cell, n in tokens.items()], "source string, lang string, tokens long")
+    targets = {"source": {"a": 0.4, "b": 0.6}, "lang": {"en": 0.35, "fr": 0.65}}
+    tables = {margin: spark.createDataFrame(list(t.items()), f"{margin} string, target double") for margin, t in targets.items()}
+    got = {(r.source, r.lang): r.kept for r in rake(cells, tables, share=0.5, tolerance=1e-9).collect()}
+    kept, total = dict(tokens), 0.5 * sum(tokens.values())
+    for _ in range(200):
+        for at, margin in enumerate(targets):
+            held = {value: sum(n for cell, n in kept.items() if cell[at] == value) for value in targets[margin]}
+            kept = {cell: min(tokens[cell], n * targets[margin][cell[at]] * total / held[cell[at]]) for cell, n in kept.items()}
+    assert all(abs(got[cell] - n) < 1e-4 for cell, n in kept.items())
+
+
 def test_tokens_of_texts_without_blanks(spark):
     texts = [(0, None), (1, "a few words"), (2, "one\nper\nline"), (3, "\u65e5\u672c\u8a9e" * 100), (4, "y" * 3200), (5, "\u00e9t\u00e9 \u00e0 Paris")]
     got = spark.createDataFrame(texts, "id int, text string").select("id", token_estimate(F.col("text"))).collect()
