@@ -104,7 +104,7 @@ class DailyBayes:
             if oldest is None:
                 return
             since = F.timestamp_seconds(F.lit(oldest * 86400))
-            rows = self._usable(landed_records(spark, tables).where(F.col("batch_start") >= since))
+            rows = self._usable(landed_records(spark, tables, since))
             counts = read_table(spark, self.counts_path, COUNTS_SCHEMA)
             overwrite_partitions(daily_report(rows, counts), self.report_path, ("day",))
 

@@ -204,6 +204,15 @@ def test_late_lines_land_and_replays_never_do(spark, scratch):
     assert got == [(i, START + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
 
 
+def test_intervals_of_an_hour_share_a_folder(spark, scratch):
+    lines = [(i, "feed-a", None, START + dt.timedelta(seconds=2 * i), VALUE) for i in range(100)]
+    tables = LandingTables(f"{scratch}/tables")
+    run_until_drained(start_decode_stream(_deliver(spark, f"{scratch}/in", [lines]), tables, f"{scratch}/ckpt",
+                                          {"availableNow": True}))
+    files = [r.file for r in landed_records(spark, tables).select(F.input_file_name().alias("file")).collect()]
+    assert len(files) == 100 and len({os.path.dirname(f) for f in files}) == 1 and len(set(files)) <= 8
+
+
 def test_seen_lines_survive_merges_and_repeated_batches(spark, scratch):
     seen = SeenLines(f"{scratch}/seen", merge_every=2)
     for epoch in [0, 1, 1, 2, 3, 4, 4, 5]:
