@@ -17,6 +17,7 @@ from mailsift.streaming.decode import LandingTables, landed_records, run_until_d
 from mailsift.streaming.dedupe import SeenLines
 from mailsift.streaming.jobs import DeliveryBatch, compact_messages_table, read_messages_table
 from mailsift.streaming.online_svm import OnlineSvm, plan_runs
+from mailsift.streaming.reports import INDEX_SCHEMA, index_labels_step, read_report
 from mailsift.streaming.source import line_files
 
 
@@ -213,6 +214,19 @@ def test_intervals_of_an_hour_share_a_folder(spark, scratch):
     assert len(files) == 100 and len({os.path.dirname(f) for f in files}) == 1 and len(set(files)) <= 8
 
 
+def test_an_interval_in_two_micro_batches_has_one_report(spark, scratch):
+    # Made-up lines: the second micro-batch adds to the first interval only.
+    batches = [[(1, "feed-a", None, START, VALUE), (2, "feed-a", None, START + dt.timedelta(seconds=2), VALUE)],
+               [(3, "feed-a", None, START, VALUE)]]
+    tables = LandingTables(f"{scratch}/tables")
+    run_until_drained(start_decode_stream(_deliver(spark, f"{scratch}/in", batches), tables, f"{scratch}/ckpt",
+                                          {"availableNow": True}, [index_labels_step()]))
+    report = read_report(spark, tables, "index_labels", INDEX_SCHEMA).orderBy("batch_start").collect()
+    assert [tuple(r) for r in report] == [(START, "ham", 2, 0.0), (START + dt.timedelta(seconds=2), "ham", 1, 0.0)]
+    folders = [name for name in os.listdir(f"{tables.root}/reports/index_labels") if "=" in name]
+    assert sorted(folders) == ["epoch=0", "epoch=1"]
+
+
 def test_seen_lines_survive_merges_and_repeated_batches(spark, scratch):
     seen = SeenLines(f"{scratch}/seen", merge_every=2)
     for epoch in [0, 1, 1, 2, 3, 4, 4, 5]:
