@@ -159,12 +159,12 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     rows get the same answer.  An empty table stays empty.  All columns of
     ``docs`` stay as they are, except one named ``mix``, which is replaced.
 
-    Texts are read once: rows are written with their topic and length, and
-    later steps read only these.
+    Texts are read to find the topics and once more to give each its own: rows
+    are written with their topic and length, and later steps read only these.
     """
     kept = [c for c in docs.columns if c != "mix"]
     if topic is None:
-        found = with_topics(docs, F.col("text"), fit_topics(docs.select(F.col("doc_id").alias("key"), "text")))
+        found = with_topics(docs, F.col("text"), fit_topics(docs))
         topic = F.concat_ws("-", F.col("row.lang"), F.col("topic"))
     else:
         found = docs.select(F.struct(*docs.columns).alias("row"), topic.alias("topic"))

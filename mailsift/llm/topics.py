@@ -1,4 +1,4 @@
-"""Topics of texts: clusters of hashed word counts, fitted on a sample.
+"""Topics of texts: clusters of hashed word counts, fitted on every text.
 
 Words that most texts share count little, and long texts no more than short
 ones.  Everything runs in Spark's own operators and ML library.
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 TOPICS = 12
 WORD_BUCKETS = 1 << 12
-# About this many rows are used to find the topics; every row then gets one.
-SAMPLE_ROWS = 5_000
 SEED = 7
 
 # Characters of scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
@@ -31,19 +29,14 @@ def topic_words(text: Column) -> Column:
     return F.array_remove(F.split(apart, " "), "")
 
 
-def fit_topics(texts: DataFrame, topics: int = TOPICS, sample_rows: int = SAMPLE_ROWS) -> PipelineModel | None:
-    """Find ``topics`` clusters in a sample of ``texts`` (``key, text``); nothing if there are no rows."""
-    share = sample_rows / max(texts.count(), 1)
-    drawn = F.pmod(F.xxhash64("key", "text", F.lit(SEED)), F.lit(1 << 30)) < int(min(share, 1.0) * (1 << 30))
-    sample = texts.where(drawn).select(topic_words(F.col("text")).alias("words")).checkpoint()
-    # Many small partitions would make each pass over the sample slow.
-    sample = sample.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    if sample.isEmpty():
+def fit_topics(texts: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
+    """Find ``topics`` clusters among all ``texts`` (column ``text``); nothing if there are no rows."""
+    if texts.isEmpty():
         return None
     stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
               IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features"),
               KMeans(k=topics, seed=SEED, maxIter=10, featuresCol="features", predictionCol="topic")]
-    return Pipeline(stages=stages).fit(sample)
+    return Pipeline(stages=stages).fit(texts.select(topic_words(F.col("text")).alias("words")))
 
 
 def with_topics(rows: DataFrame, text: Column, model: PipelineModel | None) -> DataFrame:

@@ -242,6 +242,11 @@ def test_rare_groups_do_not_shrink_the_mix(spark):
     assert mix_documents(docs, share=1.0).where("not mix.sampled").count() == 0
 
 
+def test_topics_come_from_every_text(spark):
+    docs = spark.range(6000).select(F.concat(F.lit("word"), F.col("id") % 5).alias("text"))
+    assert fit_topics(docs, topics=2).stages[1].numDocs == 6000
+
+
 def test_topics_separate_subjects(spark):
     # Made-up texts: function words that all share, and words of one of four subjects.
     subjects = {"sea": "boat wave harbour sail tide anchor", "kitchen": "oven flour butter spoon recipe salt",
