@@ -16,6 +16,16 @@ from mailsift.functions.hashing import interval_start
 RECORD_COLUMNS = ["subject", "message", "class"]
 
 
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``entries``, for jobs that read them more than once; only bad lines keep their ``value``."""
+    return (lines.withColumn("entries", env.envelope_entries(F.col("value")))
+            .withColumn("value", F.when(F.col("entries").isNull(), F.col("value"))))
+
+
+def _entries(lines: DataFrame) -> Column:
+    return F.col("entries") if "entries" in lines.columns else env.envelope_entries(F.col("value"))
+
+
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Flag every line as decoded or bad and count its distinct entries.
 
@@ -33,7 +43,7 @@ def explode_entries(lines: DataFrame, *keep: str) -> DataFrame:
     columns to carry along.
     """
     return (lines
-            .select(*keep, F.posexplode(env.envelope_entries(F.col("value"))).alias("pos", "entry"))
+            .select(*keep, F.posexplode(_entries(lines)).alias("pos", "entry"))
             .select(*keep, F.col("pos").cast("int").alias("pos"),
                     F.col("entry.key").alias("entry_key"),
                     F.col("entry.fields").alias("fields")))
@@ -89,7 +99,7 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Quarantine rows for lines that do not decode and records that cannot bind.
 
-    ``lines`` should hold each line once.  Bad lines give reason
+    ``lines``, as they came or from :func:`decode_lines`, should hold each line once.  Bad lines give reason
     ``bad_line`` with the raw value; null records ``null_record`` and records
     with another field count than three ``field_count``, with their position.
     """
@@ -99,7 +109,7 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
         return F.struct(pos.cast("int").alias("pos"), reason.alias("reason"))
 
     bad_line = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit("bad_line").alias("reason")))
-    rejects = F.filter(F.transform(env.envelope_entries(F.col("value")), reject), lambda r: r["reason"].isNotNull())
+    rejects = F.filter(F.transform(_entries(lines), reject), lambda r: r["reason"].isNotNull())
     return (lines.select("line_id", "feed", "arrived_at", "value", F.explode(F.coalesce(rejects, bad_line)).alias("r"))
             .select("line_id", "r.pos", "r.reason", "feed", "arrived_at",
                     F.when(F.col("r.reason") == "bad_line", F.col("value")).alias("value")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsift.operators.decode import decode_messages, reject_reasons
+from mailsift.operators.decode import decode_lines, decode_messages, reject_reasons
 from mailsift.streaming.dedupe import SeenLines
 from mailsift.streaming.sinks import read_table, write_epoch
 
@@ -67,11 +67,10 @@ class DecodeBatch:
 
     def __call__(self, deliveries: DataFrame, epoch: int) -> None:
         spark = deliveries.sparkSession
-        # A setting of the stream's own session.  Adaptive execution would merge a small batch's partitions and then run
-        # the many joins of a report side by side in one task.
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        # Written once, so that no later step reads the index again.
-        lines = self.seen.first_deliveries(deliveries, epoch).checkpoint(eager=True).persist()
+        # Settings of the stream's own session.  Adaptive execution fits the number of tasks to the micro-batch.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        # Written once, so that no later step reads the index or decodes a line again.
+        lines = decode_lines(self.seen.first_deliveries(deliveries, epoch)).checkpoint(eager=True).persist()
         try:
             if lines.isEmpty():
                 return
@@ -80,6 +79,8 @@ class DecodeBatch:
             write_epoch(records.withColumn("hour", hour_of(F.col("batch_start"))), self.tables.records, epoch,
                         ("hour",), cluster_by="batch_start")
             write_epoch(reject_reasons(lines), self.tables.rejects, epoch)
+            # It would run the many joins of a small batch's report side by side in one task.
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
             for step in self.after:
                 step(spark, self.tables, epoch, records)
             records.unpersist()

@@ -46,6 +46,14 @@ def test_stream_decode_messages(spark, which, request):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_small_micro_batch_takes_few_tasks(spark, tiny, scratch):
+    tasks = []
+    lines = line_files(spark, table_path(tiny, "mail_lines") + "*")
+    run_until_drained(start_decode_stream(lines, LandingTables(f"{scratch}/tables"), f"{scratch}/checkpoint", {"availableNow": True},
+                                          [lambda spark, tables, epoch, records: tasks.append(records.rdd.getNumPartitions())]))
+    assert tasks and max(tasks) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stream_normalize_and_word_counts(spark, small):
     english = _english(small)
 
