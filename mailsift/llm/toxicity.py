@@ -44,6 +44,8 @@ THRESHOLD = 0.3
 SWAP_PENALTY, WEIGHT_PENALTY = 20.0, 0.0001
 
 PREFIXES = range(3, 9)
+# Texts whose features a task holds at a time.
+TEXTS_AT_ONCE = 64
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -113,12 +115,17 @@ def fit_weights(rows: list[tuple[int, list[int]]], features: list[str],
 
 
 def _features_of(kept: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The features of each text, or those of them in ``kept``.  A few texts at a time, as one has thousands."""
+    def found(text: str) -> list[str]:
+        features = word_features(set(_WORDS.findall(text.lower())))
+        return sorted(features if kept is None else features & kept)
+
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [word_features(set(_WORDS.findall(text.lower()))) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([sorted(f if kept is None else f & kept) for f in found],
-                                           pa.list_(pa.string()))], ["toxic", "features"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                features = pa.array((found(text.as_py()) for text in part.column(1)), pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part.column(0), features], ["toxic", "features"])
 
     return extract
 

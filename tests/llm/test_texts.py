@@ -4,9 +4,11 @@ import hashlib
 import json
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from mailsift.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents
 from mailsift.llm.html_text import extract_pages, main_text
 from mailsift.llm.mixing import KEPT_SHARE, mix_documents, rake, token_estimate
 from mailsift.llm.topics import fit_topics, with_topics
-from mailsift.llm.toxicity import IDENTITY_TERMS, THRESHOLD, fit_toxicity, load_model, save_model, score_documents
+from mailsift.llm.toxicity import (IDENTITY_TERMS, THRESHOLD, _features_of, fit_toxicity, load_model, save_model,
+                                   score_documents)
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = [None, "", " ", "a  b   c", "x\x1cy \x1c z", "it's  I'LL\n\n do", "Σίσυφος Σ.", "é é", "</s><|endoftext|>",
@@ -159,6 +162,20 @@ def test_chat_parts_and_escapes(spark):
     assert (row.loss_chars, row.loss_sha256) == (10, hashlib.sha256(b"<&&|says|>").hexdigest())
 
 
+def test_toxicity_features_are_found_a_few_texts_at_a_time():
+    texts = [" ".join(f"{chr(97 + i % 26)}{'abcdefghij'[j % 10]}word{'xyz'[j % 3] * (j % 40)}" for j in range(200))
+             for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * len(texts), pa.int32()), pa.array(texts)], ["toxic", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in _features_of(frozenset(["aaw"]))([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 10 << 20
+
+
 def test_toxicity_ignores_group_names(spark, scratch):
     # Made-up labelled rows: insults are toxic, and toxic rows name one group far more often.
     rng = random.Random(2)
