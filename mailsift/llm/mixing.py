@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.config import new_run_dir
-from mailsift.llm.topics import UNSPACED, fit_topics, with_topics
+from mailsift.config import checkpoint_root, new_run_dir
+from mailsift.llm.topics import UNSPACED, counted_topics, fit_counted_topics, with_word_counts
 
 MARGINS = ("source", "lang", "topic")
 # Targets are the corpus's own shares to this power: below 1, large groups shrink and small ones grow.
@@ -159,12 +159,15 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     rows get the same answer.  An empty table stays empty.  All columns of
     ``docs`` stay as they are, except one named ``mix``, which is replaced.
 
-    Texts are read to find the topics and once more to give each its own: rows
-    are written with their topic and length, and later steps read only these.
+    Words are cut and counted once, into a checkpoint from which topics are found
+    and given.  Rows are written with topic and length, and later steps read only
+    these.
     """
     kept = [c for c in docs.columns if c != "mix"]
     if topic is None:
-        found = with_topics(docs, F.col("text"), fit_topics(docs))
+        checkpoint_root(docs.sparkSession)
+        counted = with_word_counts(docs, F.col("text")).checkpoint(eager=True)
+        found = counted_topics(counted, fit_counted_topics(counted))
         topic = F.concat_ws("-", F.col("row.lang"), F.col("topic"))
     else:
         found = docs.select(F.struct(*docs.columns).alias("row"), topic.alias("topic"))

@@ -29,19 +29,37 @@ def topic_words(text: Column) -> Column:
     return F.array_remove(F.split(apart, " "), "")
 
 
+def _word_hashing() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS)
+
+
+def with_word_counts(rows: DataFrame, text: Column) -> DataFrame:
+    """``row``, a struct of all columns of ``rows``, and ``counts``, a vector of how often its hashed words occur."""
+    words = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), topic_words(text).alias("words"))
+    return _word_hashing().transform(words).drop("words")
+
+
 def fit_topics(texts: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
     """Find ``topics`` clusters among all ``texts`` (column ``text``); nothing if there are no rows."""
-    if texts.isEmpty():
+    return fit_counted_topics(with_word_counts(texts.select("text"), F.col("text")), topics)
+
+
+def fit_counted_topics(counted: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
+    """What :func:`fit_topics` gives, from :func:`with_word_counts`; it reads them several times, so persist them."""
+    if counted.isEmpty():
         return None
-    stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
-              IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features"),
+    stages = [IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features"),
               KMeans(k=topics, seed=SEED, maxIter=10, featuresCol="features", predictionCol="topic")]
-    return Pipeline(stages=stages).fit(texts.select(topic_words(F.col("text")).alias("words")))
+    return PipelineModel([_word_hashing(), *Pipeline(stages=stages).fit(counted.select("counts")).stages])
 
 
 def with_topics(rows: DataFrame, text: Column, model: PipelineModel | None) -> DataFrame:
     """``row``, a struct of all columns of ``rows``, and its ``topic``: a number from 0."""
-    rows = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), topic_words(text).alias("words"))
+    return counted_topics(with_word_counts(rows, text), model)
+
+
+def counted_topics(counted: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """What :func:`with_topics` gives, from :func:`with_word_counts`."""
     if model is None:
-        return rows.select("row", F.lit(0).alias("topic"))
-    return model.transform(rows).select("row", "topic")
+        return counted.select("row", F.lit(0).alias("topic"))
+    return PipelineModel(model.stages[1:]).transform(counted).select("row", "topic")

@@ -264,6 +264,22 @@ def test_topics_come_from_every_text(spark):
     assert fit_topics(docs, topics=2).stages[1].numDocs == 6000
 
 
+def test_mixing_cuts_words_once(spark):
+    cut = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        cut.add(1)
+        return text
+
+    docs = (spark.range(400).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"),
+                                    F.concat(F.lit("word"), F.col("id") % 50).alias("word"))
+            .withColumn("text", counted("word")))
+    assert mix_documents(docs).count() == 400
+    # One look at the first rows tells whether there are any.
+    assert cut.value < 2 * 400 + 1
+
+
 def test_topics_separate_subjects(spark):
     # Made-up texts: function words that all share, and words of one of four subjects.
     subjects = {"sea": "boat wave harbour sail tide anchor", "kitchen": "oven flour butter spoon recipe salt",
