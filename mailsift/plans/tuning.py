@@ -20,6 +20,7 @@ from mailsift.functions.hashing import md5_bucket
 from mailsift.operators import metrics as M
 from mailsift.operators import models as ML
 from mailsift.operators import search as S
+from mailsift.operators.forest import CountForestRegressor
 from mailsift.plans.models import ModelInputs, default_model_path
 from mailsift.sources.tables import forest_grid
 
@@ -55,7 +56,7 @@ def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of a 10-tree forest regressor (seed 42) of the label index."""
     inputs = ModelInputs(spark, folder)
     train = _features(inputs, inputs.train)
-    model = ML.forest_regressor().fit(train)
+    model = CountForestRegressor(labelCol="label", featuresCol="features", numTrees=10, seed=ML.SEED).fit(train)
     return model.transform(_features(inputs, inputs.test)).select("msg_id", "string_label", "label", "prediction")
 
 
